@@ -131,6 +131,22 @@ def write_features(features: DataFrame, path: str) -> None:
     features.write.mode("overwrite").partitionBy("season").parquet(path)
 
 
+def write_features_by_league(features: DataFrame, path: str, replace_leagues_only: bool = False) -> None:
+    """Write the feature table partitioned by league.
+
+    With ``replace_leagues_only`` only the leagues present in ``features``
+    are replaced (dynamic partition overwrite); every other league's files
+    stay as they were.
+    """
+    mode = "dynamic" if replace_leagues_only else "static"
+    (
+        features.write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy("league_id")
+        .parquet(path)
+    )
+
+
 def read_features(spark, path: str) -> DataFrame:
     """Read a written feature table back, with its declared schema and column order."""
     return spark.read.schema(schemas.FEATURES).parquet(path).select(*schemas.FEATURE_COLUMNS)

@@ -64,6 +64,14 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet snapshot back with its declared schema and column order.
+
+    Partition columns take their type from ``schema``, not from inference.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def with_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """Add the 1-based position of every row in a global order.
 
