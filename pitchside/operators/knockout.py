@@ -203,7 +203,10 @@ def pair_neighbours(entrants: DataFrame, group: list[str] | None = None) -> Data
     last slot is left out. One aggregate per pair, no self-join.
     """
     group = group or ["league_id"]
-    state = F.struct("slot", "team", "elo", "scored_avg", "conceded_avg")
+    carried = ["slot", "team", "elo", "scored_avg", "conceded_avg"]
+    if "matches_played" in entrants.columns:
+        carried.append("matches_played")
+    state = F.struct(*carried)
     pairs = entrants.groupBy(*group, F.floor(F.col("slot") / 2).cast("int").alias("pair")).agg(
         F.min_by(state, F.col("slot")).alias("h"),
         F.max_by(state, F.col("slot")).alias("a"),
@@ -222,6 +225,11 @@ def pair_neighbours(entrants: DataFrame, group: list[str] | None = None) -> Data
         F.col("h.conceded_avg").alias("home_conceded_avg"),
         F.col("a.scored_avg").alias("away_scored_avg"),
         F.col("a.conceded_avg").alias("away_conceded_avg"),
+        *(
+            [F.col("h.matches_played").alias("home_matches_played"), F.col("a.matches_played").alias("away_matches_played")]
+            if "matches_played" in carried
+            else []
+        ),
     )
 
 
@@ -314,3 +322,56 @@ def apply_outcomes(decided: DataFrame, k: float = 32.0, scale: float = 400.0) ->
 
     keep = [c for c in decided.columns]
     return decided.select(*keep, F.inline(F.array(side("winner", True), side("loser", False))))
+
+
+def upcoming_fixtures(fixtures: DataFrame) -> DataFrame:
+    """Fixtures not yet played: per ``fixture_id`` its latest record, kept if its status is NS.
+
+    ``fixtures`` are the fixture rows of landed payloads (``fetched_at``,
+    ``payload_id``, ``pos``, ``league_id`` and the fixture struct ``f``). The
+    latest record is the one of latest ``fetched_at``, then ``payload_id``,
+    then position; a fixture whose latest record has another status drops
+    out.
+    """
+    keyed = fixtures.filter(F.col("f.fixture_id").isNotNull()).select(
+        F.col("f.fixture_id").alias("fixture_id"),
+        "league_id",
+        F.col("f.homeTeam.team_name").alias("home_team"),
+        F.col("f.awayTeam.team_name").alias("away_team"),
+        F.upper(F.col("f.status")).alias("status"),
+        F.struct("fetched_at", "payload_id", "pos").alias("_order"),
+    )
+    w = Window.partitionBy("fixture_id").orderBy(F.col("_order").desc())
+    latest = keyed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    return latest.filter(F.col("status") == "NS").select("fixture_id", "league_id", "home_team", "away_team")
+
+
+def play_round(entrants: DataFrame, model, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Play one knockout round for every bracket in ``entrants`` at once (K1-K3).
+
+    ``entrants`` has ``league_id, bracket_id, round, slot, team, elo,
+    scored_avg, conceded_avg, matches_played``. Neighbouring slots are paired,
+    scored with ``model``, a winner is drawn from the decisive odds with a
+    hash of ``seed`` and the pairing's key, and both sides' state is updated.
+    Returns the played pairings and the next round's entrants, whose slot is
+    the pair number and whose state is the winner's updated state.
+    """
+    group = ["league_id", "bracket_id", "round"]
+    pairs = pair_neighbours(entrants, group=group).withColumnRenamed(
+        "home_elo", "home_elo_pre"
+    ).withColumnRenamed("away_elo", "away_elo_pre")
+    scored = model.score(pairs)
+    sampled = sample_outcomes(scored, seed, group + ["pair"])
+    updated = apply_outcomes(sampled)
+    next_round = updated.filter(F.col("role") == "winner").select(
+        "league_id",
+        "bracket_id",
+        (F.col("round") + 1).cast("int").alias("round"),
+        F.col("pair").cast("int").alias("slot"),
+        "team",
+        F.col("elo_after").alias("elo"),
+        F.col("scored_after").alias("scored_avg"),
+        F.col("conceded_after").alias("conceded_avg"),
+        F.col("matches_after").alias("matches_played"),
+    )
+    return sampled, next_round

@@ -9,8 +9,9 @@ aggregate or window keyed by ``doc_id`` over that table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchside import schemas
 from pitchside.functions.columns import format_percent, share_value
@@ -32,7 +33,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     A body that is not valid JSON gives no row. The quarter-final map is the
     first present of the three keys it appears under.
     """
-    schema = schemas.ODDS_BODY.add("_corrupt", "string")
+    schema = T.StructType(schemas.ODDS_BODY.fields + [T.StructField("_corrupt", T.StringType())])
     parsed = documents.select(
         "doc_id",
         "league_id",
@@ -40,24 +41,31 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     )
     ok = parsed.filter(F.col("d").isNotNull() & F.col("d._corrupt").isNull())
     probs = F.col("d.probabilities")
+    empty = F.create_map().cast("map<string,string>")
+    count_keys = F.array_distinct(
+        F.flatten(F.array(*[F.map_keys(F.coalesce(F.col(f"d.{m}"), empty)) for m in schemas.STAGE_MAPS]))
+    )
     return ok.select(
         "doc_id",
         "league_id",
         F.col("d.num_simulations").alias("num_simulations"),
         *[probs[k].alias(s) for s, k in SHARE_MAPS.items()],
         F.coalesce(*[probs[k] for k in schemas.QUARTER_KEYS]).alias("quarterfinalist"),
+        count_keys.alias("count_keys"),
     )
 
 
 def team_shares(documents: DataFrame) -> DataFrame:
-    """One row per document and club found in any share map, with all five shares.
+    """One row per document and club found in any of its maps, with all five shares.
 
     A club absent from a map, or a share that is not a number, has share 0.
     """
     parsed = parse_documents(documents)
     empty = F.create_map().cast("map<string,string>")
     keys = F.array_distinct(
-        F.flatten(F.array(*[F.map_keys(F.coalesce(F.col(s), empty)) for s in STAGES]))
+        F.flatten(
+            F.array(*[F.map_keys(F.coalesce(F.col(s), empty)) for s in STAGES], F.col("count_keys"))
+        )
     )
     exploded = parsed.select("*", F.explode(keys).alias("team"))
     return exploded.select(
@@ -74,45 +82,58 @@ def team_shares(documents: DataFrame) -> DataFrame:
     )
 
 
-def concentration_hhi(shares: DataFrame, documents: DataFrame | None = None) -> DataFrame:
-    """Herfindahl-Hirschman index of title odds per document (A11); 0 for an empty map."""
-    return shares.groupBy("doc_id", "league_id").agg(
-        F.sum(F.col("p_champion") * F.col("p_champion")).alias("hhi")
-    )
+def _title_shares(parsed: DataFrame) -> Column:
+    """Title shares of a parsed document as numbers, 0 where not a number."""
+    empty = F.create_map().cast("map<string,string>")
+    return F.transform(F.map_values(F.coalesce(F.col("champion"), empty)), share_value)
 
 
-def competition_spread(shares: DataFrame) -> DataFrame:
-    """Clubs with a title share, and the ratio of highest to lowest such share (A12)."""
-    title = F.col("p_champion") > 0
-    agg = shares.groupBy("doc_id").agg(
-        F.count_if(title).alias("title_teams"),
-        F.max(F.when(title, F.col("p_champion"))).alias("highest"),
-        F.min(F.when(title, F.col("p_champion"))).alias("lowest"),
-    )
-    return agg.select(
+def concentration_hhi(parsed: DataFrame) -> DataFrame:
+    """Herfindahl-Hirschman index of title odds per document (A11); 0 for an empty map.
+
+    Computed inside each document row by a higher-order function over its
+    map: no explode and no shuffle.
+    """
+    hhi = F.aggregate(_title_shares(parsed), F.lit(0.0), lambda acc, x: acc + x * x)
+    return parsed.select("doc_id", "league_id", hhi.alias("hhi"))
+
+
+def competition_spread(parsed: DataFrame) -> DataFrame:
+    """Clubs with a title share, and the ratio of highest to lowest such share (A12).
+
+    All three figures are null when no club has a title share.
+    """
+    positive = F.filter(_title_shares(parsed), lambda x: x > 0)
+    title_teams = F.size(positive).cast("long")
+    some = title_teams > 0
+    highest = F.when(some, F.array_max(positive))
+    lowest = F.when(some, F.array_min(positive))
+    return parsed.select(
         "doc_id",
-        "title_teams",
-        "highest",
-        "lowest",
-        F.try_divide(F.col("highest"), F.col("lowest")).alias("ratio"),
+        title_teams.alias("title_teams"),
+        highest.alias("highest"),
+        lowest.alias("lowest"),
+        F.try_divide(highest, lowest).alias("ratio"),
     )
 
 
-def favourite(shares: DataFrame) -> DataFrame:
+def favourite(parsed: DataFrame) -> DataFrame:
     """The club with the highest title share per document (T5).
 
-    Ties go to the smallest name; no favourite and share 0 when no share is
-    above 0.
+    Ties go to the smallest name by code point; no club and share 0 when no
+    share is above 0. The smallest ``(-share, name)`` entry of the map is
+    found inside the row.
     """
-    title = shares.filter(F.col("p_champion") > 0)
-    best = title.groupBy("doc_id").agg(
-        F.min_by(F.struct("team", "p_champion"), F.struct(-F.col("p_champion"), F.col("team"))).alias("b")
+    empty = F.create_map().cast("map<string,string>")
+    entries = F.transform(
+        F.map_entries(F.coalesce(F.col("champion"), empty)),
+        lambda e: F.struct((-share_value(e["value"])).alias("k"), e["key"].alias("team"), share_value(e["value"]).alias("p")),
     )
-    docs = shares.select("doc_id").distinct()
-    return docs.join(best, "doc_id", "left").select(
+    best = F.array_min(F.filter(entries, lambda e: e["p"] > 0))
+    return parsed.select(
         "doc_id",
-        F.col("b.team").alias("team"),
-        F.coalesce(F.col("b.p_champion"), F.lit(0.0)).alias("p"),
+        best["team"].alias("team"),
+        F.coalesce(best["p"], F.lit(0.0)).alias("p"),
     )
 
 
@@ -239,3 +260,31 @@ def progression_matrix(table: DataFrame) -> DataFrame:
         format_percent(F.col("p_finalist")).alias("final_pct"),
         format_percent(F.col("p_champion")).alias("champion_pct"),
     )
+
+
+def dashboard_headlines(parsed: DataFrame, top_rated: DataFrame) -> DataFrame:
+    """Headline figures per document: favourite, concentration, spread and top-rated club.
+
+    ``top_rated`` has one row per league (``league_id, team, elo``); it is
+    joined on the document's league.
+    """
+    fav = favourite(parsed)
+    hhi = concentration_hhi(parsed)
+    spread = competition_spread(parsed)
+    top = top_rated.select("league_id", F.col("team").alias("top_rated"), F.col("elo").alias("top_elo"))
+    return (
+        hhi.join(fav, "doc_id")
+        .join(spread, "doc_id")
+        .join(top, "league_id", "left")
+        .select(
+            "doc_id",
+            "league_id",
+            F.col("team").alias("favourite"),
+            F.col("p").alias("favourite_p"),
+            "hhi",
+            "title_teams",
+            "ratio",
+            "top_rated",
+            "top_elo",
+        )
+    )

@@ -18,6 +18,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path for a file stream over table ``name``.
+
+    A file-stream source lists a folder or a glob. A stored table may be a
+    single file, so it is named by a one-choice glob (``{name}``) that
+    matches exactly that file, or every file of a folder of that name.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every double column."""
     cols = []
