@@ -12,11 +12,14 @@ from pitchside.session import checkpoint_root
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # CSV dialect: a header line, fields quoted with '"', and a quote inside a
-# field written twice, as most other tools expect.
+# field written twice, as most other tools expect. White space around a
+# value is kept: team names can end in a space.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": ISO_TIMESTAMP,
     "encoding": "UTF-8",
 }
