@@ -9,6 +9,7 @@ from the log.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -78,10 +79,11 @@ class FeatureBuild:
 
     The counts are filled in once an action (such as the write) has run the
     plan: ``observation.get`` gives ``rows_in`` and ``dropped_cold_start``.
+    The observation is ``None`` when the build was asked not to observe.
     """
 
     features: DataFrame
-    observation: Observation
+    observation: Observation | None
 
 
 def build_features(
@@ -91,6 +93,7 @@ def build_features(
     k: float = K_FACTOR,
     scale: float = SCALE,
     drop_unplayed: bool = False,
+    observe: bool = True,
 ) -> FeatureBuild:
     """Match log to feature table (E3).
 
@@ -108,22 +111,26 @@ def build_features(
     complete = F.lit(True)
     for c in FORM_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    observation = Observation("build_features")
     labelled = formed.withColumn("target", encode_target(F.col("result"))).withColumn(
         "_complete", complete
     )
-    observed = labelled.observe(
-        observation,
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(~F.col("_complete")).alias("dropped_cold_start"),
-    )
+    observation = None
+    observed = labelled
+    if observe:
+        # Each build gets its own metric name, so two builds can share a plan.
+        observation = Observation(f"build_features_{uuid.uuid4().hex}")
+        observed = labelled.observe(
+            observation,
+            F.count(F.lit(1)).alias("rows_in"),
+            F.count_if(~F.col("_complete")).alias("dropped_cold_start"),
+        )
     features = observed.filter(F.col("_complete")).select(*schemas.FEATURE_COLUMNS)
     return FeatureBuild(features, observation)
 
 
 def feature_table(matches: DataFrame, **kwargs) -> DataFrame:
-    """Just the feature table of :func:`build_features`."""
-    return build_features(matches, **kwargs).features
+    """Just the feature table of :func:`build_features`, with no row counts observed."""
+    return build_features(matches, observe=False, **kwargs).features
 
 
 def write_features(features: DataFrame, path: str) -> None:
