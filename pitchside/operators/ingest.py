@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from pitchside import schemas
 from pitchside.functions.columns import epoch_to_timestamp, match_result, season_label
+from pitchside.session import checkpoint_root
 from pitchside.sources.pages import extract_rows
 from pitchside.sources.sinks import with_position
 
@@ -280,17 +281,19 @@ def schedule_rows(pages: DataFrame) -> DataFrame:
 
 @dataclass
 class Merge:
-    """A merged log and the outcome of every merge key.
+    """A merged log and what the merge did.
 
     ``log`` is the whole new log. ``outcomes`` has one row per distinct key of
     the merged records: ``season``, ``source`` and ``outcome`` (``inserted``,
     ``updated`` or ``unchanged``). ``touched`` lists the distinct
-    ``league_id`` of rows the merge changed or added.
+    ``league_id`` of rows the merge changed or added. ``next_id`` is the
+    first storage id free after the merge.
     """
 
     log: DataFrame
     outcomes: DataFrame
     touched: DataFrame
+    next_id: int
 
 
 def latest_per_key(records: DataFrame, key: list[str]) -> DataFrame:
@@ -307,7 +310,11 @@ def _same(left: str, right: str, fields: list[str]) -> Column:
 
 
 def merge_records(
-    log: DataFrame, records: DataFrame, key: list[str], fields: list[str]
+    log: DataFrame,
+    records: DataFrame,
+    key: list[str],
+    fields: list[str],
+    next_id: int | None = None,
 ) -> Merge:
     """Merge match records into the stored log (S6, S7).
 
@@ -316,15 +323,25 @@ def merge_records(
     ``league_id`` and the fields the source does not supply, unless all its
     ``fields`` already equal the record's, in which case it is left
     untouched. A record with no stored row becomes a new row whose
-    ``match_id`` follows the largest stored id, in arrival order.
+    ``match_id`` counts on from ``next_id`` (by default one past the largest
+    stored id) in arrival order.
+
+    The winning records are a landed batch, small next to the log: they are
+    checkpointed once, so parsing never runs twice, and Spark can broadcast
+    them by their measured size. The log itself is read twice, by two
+    joins on the key: one produces the new log, the other the small table
+    of keys that found stored rows, from which new rows, outcomes and
+    touched leagues are derived without touching the log again.
     """
-    winners = latest_per_key(records, key).alias("r")
+    checkpoint_root(records.sparkSession)
+    winners = latest_per_key(records, key).checkpoint(eager=True).alias("r")
     stored = log.alias("s")
     on = [F.col(f"s.{k}").eqNullSafe(F.col(f"r.{k}")) for k in key]
+    if next_id is None:
+        next_id = log.agg(F.coalesce(F.max("match_id"), F.lit(0)).alias("m")).first()["m"] + 1
+
     joined = stored.join(winners, on, "left")
-    hit = F.col("r._order").isNotNull()
-    same = _same("s", "r", fields)
-    change = hit & ~same
+    change = F.col("r._order").isNotNull() & ~_same("s", "r", fields)
     columns = []
     for name in schemas.MATCH_COLUMNS:
         if name in fields or name == "extracted_at":
@@ -333,12 +350,26 @@ def merge_records(
             columns.append(F.col(f"s.{name}").alias(name))
     kept = joined.select(*columns)
 
-    fresh = winners.join(stored, on, "left_anti")
-    max_id = log.agg(F.coalesce(F.max("match_id"), F.lit(0)).alias("m")).first()["m"]
-    numbered = with_position(fresh.select("*"), [F.col("_order")], "_position")
+    # Keys that found stored rows: one row per key, with whether any row changes.
+    found = (
+        stored.join(winners, on, "inner")
+        .groupBy(*[F.col(f"r.{k}").alias(k) for k in key])
+        .agg(
+            F.count_if(~_same("s", "r", fields)).alias("_changed"),
+            F.collect_set(F.when(~_same("s", "r", fields), F.col("s.league_id"))).alias("_leagues"),
+        )
+        .checkpoint(eager=True)
+        .alias("k")
+    )
+    on_found = [F.col(f"r.{k}").eqNullSafe(F.col(f"k.{k}")) for k in key]
+    per_key = winners.join(found, on_found, "left")
+
+    fresh = per_key.filter(F.col("k._changed").isNull()).select("r.*")
+    numbered = with_position(fresh, [F.col("_order")], "_position")
+    n_fresh = numbered.count()
     added = numbered.select(
         *[
-            (F.lit(max_id) + F.col("_position")).alias("match_id")
+            (F.lit(next_id - 1) + F.col("_position")).alias("match_id")
             if name == "match_id"
             else (F.col(name) if name in fields or name in ("league_id", "extracted_at")
                   else F.lit(None).cast(schemas.MATCH_LOG[name].dataType).alias(name))
@@ -346,29 +377,21 @@ def merge_records(
         ]
     )
     new_log = kept.unionByName(added)
-    touched = (
-        joined.filter(change).select(F.col("s.league_id").alias("league_id"))
-        .unionByName(fresh.select(F.col("league_id")))
-        .distinct()
-    )
 
-    per_key = (
-        winners.join(stored, on, "left")
-        .groupBy(*[F.col(f"r.{k}") for k in key], F.col("r.season").alias("_season"), F.col("r.source").alias("_source"))
-        .agg(
-            F.count(F.col("s.match_id")).alias("_stored"),
-            F.count_if(F.col("s.match_id").isNotNull() & ~_same("s", "r", fields)).alias("_changed"),
-        )
-    )
     outcomes = per_key.select(
-        F.col("_season").alias("season"),
-        F.col("_source").alias("source"),
-        F.when(F.col("_stored") == 0, F.lit("inserted"))
-        .when(F.col("_changed") > 0, F.lit("updated"))
+        F.col("r.season").alias("season"),
+        F.col("r.source").alias("source"),
+        F.when(F.col("k._changed").isNull(), F.lit("inserted"))
+        .when(F.col("k._changed") > 0, F.lit("updated"))
         .otherwise(F.lit("unchanged"))
         .alias("outcome"),
     )
-    return Merge(new_log, outcomes, touched)
+    touched = (
+        found.select(F.explode("_leagues").alias("league_id"))
+        .unionByName(fresh.select("league_id"))
+        .distinct()
+    )
+    return Merge(new_log, outcomes, touched, next_id + n_fresh)
 
 
 def outcome_counts(outcomes: DataFrame, by: list[str]) -> DataFrame:
@@ -405,8 +428,10 @@ def merge_api_payloads(log: DataFrame, payloads: DataFrame, extracted_at: Column
     return merge_records(log, records, API_KEY, API_FIELDS), fixtures
 
 
-def merge_schedule_pages(log: DataFrame, pages: DataFrame, extracted_at: Column) -> tuple[Merge, DataFrame]:
+def merge_schedule_pages(
+    log: DataFrame, pages: DataFrame, extracted_at: Column, next_id: int | None = None
+) -> tuple[Merge, DataFrame]:
     """Merge match rows of ``pages`` into ``log``; also returns the kept page rows."""
     rows = schedule_rows(pages)
     records = page_records(rows, extracted_at)
-    return merge_records(log, records, PAGE_KEY, PAGE_FIELDS), records
+    return merge_records(log, records, PAGE_KEY, PAGE_FIELDS, next_id), records
