@@ -55,7 +55,7 @@ def _previous(window_size: int, team: str) -> Window:
 
 
 def home_form(matches: DataFrame, window_size: int = FORM_WINDOW) -> DataFrame:
-    """Mean goals scored and conceded over the home team's previous home matches (W1).
+    """Mean goals scored and conceded over the home team's previous home matches.
 
     Missing goals take a slot in the window but not the mean.
     """
@@ -66,7 +66,7 @@ def home_form(matches: DataFrame, window_size: int = FORM_WINDOW) -> DataFrame:
 
 
 def away_form(matches: DataFrame, window_size: int = FORM_WINDOW) -> DataFrame:
-    """The same over the away team's previous away matches; it scores ``away_goals`` (W2)."""
+    """The same over the away team's previous away matches; it scores ``away_goals``."""
     w = _previous(window_size, "away_team")
     return matches.withColumn("away_scored_avg", F.avg("away_goals").over(w)).withColumn(
         "away_conceded_avg", F.avg("home_goals").over(w)
@@ -95,7 +95,7 @@ def build_features(
     drop_unplayed: bool = False,
     observe: bool = True,
 ) -> FeatureBuild:
-    """Match log to feature table (E3).
+    """Match log to feature table.
 
     Ratings come from the fold in :mod:`pitchside.operators.ratings`; form
     from the previous ``window_size`` home (or away) matches of the same

@@ -74,7 +74,7 @@ def _cut(text: Column, length: int):
 
 
 def resolve_league_targets(leagues: DataFrame, aliases: DataFrame) -> DataFrame:
-    """For every alias target, the catalogue league whose name first contains an alias (J1).
+    """For every alias target, the catalogue league whose name first contains an alias.
 
     A name matches when it contains an alias as a substring after both are
     upper-cased (no trimming). The first match is the lowest ``list_pos``,
@@ -156,7 +156,7 @@ def quarantine_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def payload_fixtures(payloads: DataFrame) -> DataFrame:
-    """Every fixture object of every usable payload, with its position (S4).
+    """Every fixture object of every usable payload, with its position.
 
     Bodies are parsed with the declared body schema; quarantined payloads
     give no rows. ``pos`` is the fixture's 0-based place in its array, so
@@ -174,7 +174,7 @@ def payload_fixtures(payloads: DataFrame) -> DataFrame:
 
 
 def api_records(fixtures: DataFrame, extracted_at: Column) -> DataFrame:
-    """Finished fixtures as match records (P1, P2, P9, F1, F3, F4).
+    """Finished fixtures as match records.
 
     Status is upper-cased and must be ``FT`` or ``FINISHED``. The date comes
     from epoch seconds in UTC (null if absent, 0 or invalid); teams and goals
@@ -215,7 +215,7 @@ def _has_stage_keyword(c: Column) -> Column:
 
 
 def split_score(score: Column) -> tuple[Column, Column]:
-    """Goals from a score cell: split on an en dash if present, else a hyphen (F6).
+    """Goals from a score cell: split on an en dash if present, else a hyphen.
 
     Both goals are null unless the first two parts both parse as integers.
     """
@@ -227,7 +227,7 @@ def split_score(score: Column) -> tuple[Column, Column]:
 
 
 def page_records(rows: DataFrame, extracted_at: Column) -> DataFrame:
-    """Match records from the cell texts of page rows (P3, F2, F5, F6, F7).
+    """Match records from the cell texts of page rows.
 
     Rows of fewer than 5 cells are dropped. The score is the first cell after
     cell 0 that holds a dash (en dash or hyphen) and a digit, with the teams
@@ -316,7 +316,7 @@ def merge_records(
     fields: list[str],
     next_id: int | None = None,
 ) -> Merge:
-    """Merge match records into the stored log (S6, S7).
+    """Merge match records into the stored log.
 
     The last record per ``key`` wins. Every stored row with that key takes
     the record's ``fields`` and storage time, keeping its ``match_id``,
@@ -407,7 +407,7 @@ def outcome_counts(outcomes: DataFrame, by: list[str]) -> DataFrame:
 def select_league_payloads(
     payloads: DataFrame, leagues: DataFrame, aliases: DataFrame, target: str, years: list[int]
 ) -> DataFrame:
-    """Payloads of the league resolved for ``target``, for the start ``years`` (P4).
+    """Payloads of the league resolved for ``target``, for the start ``years``.
 
     The resolved league is one row; it is joined, not collected, so the
     payload scan keeps its pushed-down year filter.

@@ -68,13 +68,13 @@ def brackets_per_league(ties: DataFrame) -> DataFrame:
 
 
 def stage_counts(ties: DataFrame) -> DataFrame:
-    """Per league, stage and club: the number of distinct brackets it reached the stage in (A9)."""
+    """Per league, stage and club: the number of distinct brackets it reached the stage in."""
     reached = stage_reached(dedupe_ties(ties)).distinct()
     return reached.groupBy("league_id", "stage", "team").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stage_odds(ties: DataFrame) -> DataFrame:
-    """Stage counts divided by the league's number of brackets (A10)."""
+    """Stage counts divided by the league's number of brackets."""
     counts = stage_counts(ties)
     brackets = brackets_per_league(ties)
     return counts.join(brackets, "league_id").select(
@@ -87,7 +87,7 @@ def stage_odds(ties: DataFrame) -> DataFrame:
 
 
 def stage_leaderboards(ties: DataFrame, k: int = 10) -> DataFrame:
-    """Ranked clubs per league and stage by bracket count (T3).
+    """Ranked clubs per league and stage by bracket count.
 
     All champions are kept; runners-up, finalists and semifinalists keep
     ranks 1 to ``k``. Ties in count go to the smaller name.
@@ -101,7 +101,7 @@ def stage_leaderboards(ties: DataFrame, k: int = 10) -> DataFrame:
 
 
 def odds_documents(ties: DataFrame) -> DataFrame:
-    """Stage counts and shares nested into one results document per league (S11).
+    """Stage counts and shares nested into one results document per league.
 
     Each stage becomes a ``team -> n`` map and a ``team -> share`` map. A
     map holds the clubs of one league and stage, so its size is bounded by
@@ -173,7 +173,7 @@ def bracket_report(ties: DataFrame) -> DataFrame:
 
 
 def advance_winners(ties: DataFrame) -> DataFrame:
-    """Winners of every fully decided round become the next round's entrants (K3).
+    """Winners of every fully decided round become the next round's entrants.
 
     For each bracket and round 1 to 3 whose ties all have a winner: one row
     per tie with ``round + 1`` and ``slot = pair``. Slots ``2i`` and
@@ -196,7 +196,7 @@ def advance_winners(ties: DataFrame) -> DataFrame:
 
 
 def pair_neighbours(entrants: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """Pair a seeded field: slot ``2i`` hosts slot ``2i+1`` (J3).
+    """Pair a seeded field: slot ``2i`` hosts slot ``2i+1``.
 
     ``entrants`` has ``slot, team, elo, scored_avg, conceded_avg`` and the
     ``group`` columns that name one field (``league_id`` by default). An odd
@@ -234,7 +234,7 @@ def pair_neighbours(entrants: DataFrame, group: list[str] | None = None) -> Data
 
 
 def matchup_features(pairings: DataFrame, state: DataFrame) -> DataFrame:
-    """The six model inputs of every pairing from both sides' state (J2).
+    """The six model inputs of every pairing from both sides' state.
 
     Two inner equi-joins on ``(league_id, team)``: pairings whose teams lack
     a state are dropped. The state table has one row per team, so Spark
@@ -261,7 +261,7 @@ def matchup_features(pairings: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def sample_outcomes(scored: DataFrame, seed: int, key: list[str]) -> DataFrame:
-    """Draw a winner for each scored pairing (K1).
+    """Draw a winner for each scored pairing.
 
     A draw is not allowed: the home side wins with chance
     ``p_home / (p_home + p_away)`` (0.5 if both are 0). The uniform number
@@ -277,7 +277,7 @@ def sample_outcomes(scored: DataFrame, seed: int, key: list[str]) -> DataFrame:
 
 
 def apply_outcomes(decided: DataFrame, k: float = 32.0, scale: float = 400.0) -> DataFrame:
-    """Update both sides' rating and form after a decided, scored tie (K2).
+    """Update both sides' rating and form after a decided, scored tie.
 
     Each input row has both sides' state (``home_elo_pre`` ... and
     ``home_matches_played``), ``p_home``, ``p_away`` and ``winner``. Output
@@ -347,7 +347,7 @@ def upcoming_fixtures(fixtures: DataFrame) -> DataFrame:
 
 
 def play_round(entrants: DataFrame, model, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Play one knockout round for every bracket in ``entrants`` at once (K1-K3).
+    """Play one knockout round for every bracket in ``entrants`` at once.
 
     ``entrants`` has ``league_id, bracket_id, round, slot, team, elo,
     scored_avg, conceded_avg, matches_played``. Neighbouring slots are paired,

@@ -28,7 +28,7 @@ SHARE_COLUMNS = [f"p_{s}" for s in STAGES]
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Parse document bodies with the declared schema (S12).
+    """Parse document bodies with the declared schema.
 
     A body that is not valid JSON gives no row. The quarter-final map is the
     first present of the three keys it appears under.
@@ -89,7 +89,7 @@ def _title_shares(parsed: DataFrame) -> Column:
 
 
 def concentration_hhi(parsed: DataFrame) -> DataFrame:
-    """Herfindahl-Hirschman index of title odds per document (A11); 0 for an empty map.
+    """Herfindahl-Hirschman index of title odds per document; 0 for an empty map.
 
     Computed inside each document row by a higher-order function over its
     map: no explode and no shuffle.
@@ -99,7 +99,7 @@ def concentration_hhi(parsed: DataFrame) -> DataFrame:
 
 
 def competition_spread(parsed: DataFrame) -> DataFrame:
-    """Clubs with a title share, and the ratio of highest to lowest such share (A12).
+    """Clubs with a title share, and the ratio of highest to lowest such share.
 
     All three figures are null when no club has a title share.
     """
@@ -118,7 +118,7 @@ def competition_spread(parsed: DataFrame) -> DataFrame:
 
 
 def favourite(parsed: DataFrame) -> DataFrame:
-    """The club with the highest title share per document (T5).
+    """The club with the highest title share per document.
 
     Ties go to the smallest name by code point; no club and share 0 when no
     share is above 0. The smallest ``(-share, name)`` entry of the map is
@@ -138,7 +138,7 @@ def favourite(parsed: DataFrame) -> DataFrame:
 
 
 def champion_table(shares: DataFrame) -> DataFrame:
-    """Clubs with a title share, ranked, with the top-quartile flag (P10, W6, T7).
+    """Clubs with a title share, ranked, with the top-quartile flag.
 
     ``top_quartile`` marks title shares at least the document's 75th
     percentile, linearly interpolated between closest ranks (exact, not
@@ -159,7 +159,7 @@ def champion_table(shares: DataFrame) -> DataFrame:
 
 
 def odds_table_all(shares: DataFrame) -> DataFrame:
-    """The dashboard's odds table (J4): clubs with a semifinal share.
+    """The dashboard's odds table: clubs with a semifinal share.
 
     Clubs listed in the champion, finalist or semifinalist maps whose
     semifinal share is above 0, with their true quarter-final share.
@@ -193,7 +193,7 @@ def approx_stage_quartiles(shares: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def stage_funnel(shares: DataFrame) -> DataFrame:
-    """Expected clubs left at each stage per document (A14).
+    """Expected clubs left at each stage per document.
 
     The field size (clubs in the document) then the sum of the shares of
     quarterfinalists, semifinalists, finalists and champions.
@@ -207,7 +207,7 @@ def stage_funnel(shares: DataFrame) -> DataFrame:
 
 
 def stage_distribution(shares: DataFrame) -> DataFrame:
-    """Box statistics of the shares per document and stage (A15).
+    """Box statistics of the shares per document and stage.
 
     Exact quartiles, whiskers at the furthest values within 1.5 IQR of the
     box, the outliers beyond them, mean and population deviation.
@@ -234,7 +234,7 @@ def stage_distribution(shares: DataFrame) -> DataFrame:
 
 
 def odds_summary(table: DataFrame) -> DataFrame:
-    """Per document over the champion table: clubs, favourite, underdog, mean per stage (A13)."""
+    """Per document over the champion table: clubs, favourite, underdog, mean per stage."""
     return table.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("teams"),
         F.min_by("team", F.struct(-F.col("p_champion"), F.col("team"))).alias("favourite"),
@@ -246,12 +246,12 @@ def odds_summary(table: DataFrame) -> DataFrame:
 
 
 def top_contenders(table: DataFrame, k: int) -> DataFrame:
-    """The ``k`` clubs of highest title share per document, with their other shares (T4)."""
+    """The ``k`` clubs of highest title share per document, with their other shares."""
     return table.filter(F.col("rank") <= k)
 
 
 def progression_matrix(table: DataFrame) -> DataFrame:
-    """Semifinal, final and title shares in percent, two places, by rank (T7)."""
+    """Semifinal, final and title shares in percent, two places, by rank."""
     return table.select(
         "doc_id",
         "rank",

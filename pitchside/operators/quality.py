@@ -27,7 +27,7 @@ def _stack(pairs: list[tuple[str | None, object]], value_names: list[str]) -> st
 
 
 def label_distribution(features: DataFrame) -> DataFrame:
-    """Count and percentage of each outcome class (A1)."""
+    """Count and percentage of each outcome class."""
     counts = features.groupBy("target").agg(F.count(F.lit(1)).alias("n"))
     # The window runs over at most three aggregated rows.
     total = F.sum("n").over(Window.partitionBy(F.lit(1)))
@@ -39,7 +39,7 @@ def label_distribution(features: DataFrame) -> DataFrame:
 
 
 def season_counts(matches: DataFrame) -> DataFrame:
-    """Rows per season and a total row with a null season (A2), in one pass."""
+    """Rows per season and a total row with a null season, in one pass."""
     return (
         matches.rollup("season")
         .agg(F.count(F.lit(1)).alias("n"), F.grouping("season").alias("_g"))
@@ -48,7 +48,7 @@ def season_counts(matches: DataFrame) -> DataFrame:
 
 
 def numeric_profile(features: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Minimum, maximum and mean of each numeric feature, one row per column (A3)."""
+    """Minimum, maximum and mean of each numeric feature, one row per column."""
     columns = columns or schemas.FEATURE_INPUTS
     aggs = []
     for c in columns:
@@ -63,7 +63,7 @@ def numeric_profile(features: DataFrame, columns: list[str] | None = None) -> Da
 
 
 def dataset_summary(matches: DataFrame) -> DataFrame:
-    """Rows, distinct seasons, distinct teams and date range per league (A4)."""
+    """Rows, distinct seasons, distinct teams and date range per league."""
     exploded = matches.select(
         "league_id",
         "season",
@@ -87,7 +87,7 @@ def _is_missing(field: T.StructField):
 
 
 def missing_cells(df: DataFrame) -> DataFrame:
-    """Missing cells per column (null, or NaN for doubles), plus a total row (A5)."""
+    """Missing cells per column (null, or NaN for doubles), plus a total row."""
     fields = df.schema.fields
     wide = df.agg(*[F.count_if(_is_missing(f)).alias(f.name) for f in fields])
     total = " + ".join(f"`{f.name}`" for f in fields)
@@ -96,7 +96,7 @@ def missing_cells(df: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, ignore: list[str], by: str = "league_id") -> DataFrame:
-    """Rows and rows repeating an earlier row, per ``by`` (A6).
+    """Rows and rows repeating an earlier row, per ``by``.
 
     Two rows are equal when every column but ``ignore`` is equal; Spark's
     grouping treats nulls as equal and NaN as equal to NaN.
@@ -127,14 +127,14 @@ def approx_distinct_teams(matches: DataFrame, lg_config_k: int = 14) -> DataFram
 
 
 def require_columns(df: DataFrame, columns: list[str]) -> None:
-    """Fail with a clear message if any of ``columns`` is absent (P8)."""
+    """Fail with a clear message if any of ``columns`` is absent."""
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"missing required columns: {missing}")
 
 
 def feature_quality_report(features: DataFrame) -> DataFrame:
-    """Per-league check of a feature table (the reference's verification step).
+    """Per-league check of a built feature table before it is used.
 
     Size, seasons, teams, missing cells over all columns, duplicates over all
     columns but ``match_id``, date range and outcome shares in percent.

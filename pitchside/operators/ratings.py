@@ -96,7 +96,7 @@ def elo_pre_match(
     scale: float = SCALE,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add both sides' ratings before and after every match (W3).
+    """Add both sides' ratings before and after every match.
 
     Every team starts at ``initial``; before a match both ratings are
     recorded, then each side gains ``k * (s - E)`` computed from the
@@ -142,7 +142,7 @@ def rating_trajectories(rated: DataFrame) -> DataFrame:
 
 
 def elo_final(rated: DataFrame) -> DataFrame:
-    """Each team's rating after its last match, and its number of matches (W5).
+    """Each team's rating after its last match, and its number of matches.
 
     Reads the fold's output once: both sides become rows, then a partial and
     final aggregate per ``(league_id, team)`` keeps the rating of the latest

@@ -78,3 +78,28 @@ def dashboard_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stage_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of stage shares over all documents and clubs, per stage."""
     return odds.approx_stage_quartiles(_shares(spark, data_dir))
+
+
+def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected clubs left per stage and document: the field size, then the sums of stage shares."""
+    return odds.stage_funnel(_shares(spark, data_dir))
+
+
+def stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document and stage: exact quartiles, 1.5 IQR whiskers, outliers, mean and population deviation."""
+    return odds.stage_distribution(_shares(spark, data_dir))
+
+
+def odds_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: clubs with a title share, favourite, underdog and mean share per stage."""
+    return odds.odds_summary(odds.champion_table(_shares(spark, data_dir)))
+
+
+def top_contenders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` clubs of highest title share per document, with all their stage shares."""
+    return odds.top_contenders(odds.champion_table(_shares(spark, data_dir)), k)
+
+
+def progression_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Semifinal, final and title shares in percent (two places) per club, ordered by title odds."""
+    return odds.progression_matrix(odds.champion_table(_shares(spark, data_dir)))

@@ -26,7 +26,7 @@ CSV_OPTIONS = {
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write JSON lines with ISO-8601 timestamps (S10)."""
+    """Write JSON lines with ISO-8601 timestamps."""
     writer = df.write.mode("overwrite").option("timestampNTZFormat", ISO_TIMESTAMP)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -44,7 +44,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header and no index column (S9)."""
+    """Write CSV with a header and no index column."""
     writer = df.write.mode("overwrite")
     for key, value in CSV_OPTIONS.items():
         writer = writer.option(key, value)
@@ -52,7 +52,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` with a declared schema (S2)."""
+    """Read CSV written by :func:`write_csv` with a declared schema."""
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
@@ -60,7 +60,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table snapshot as Parquet (S8); ``path`` is replaced."""
+    """Write a table snapshot as Parquet; ``path`` is replaced."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

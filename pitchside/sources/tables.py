@@ -51,7 +51,7 @@ def scan(
     options: dict | None = None,
     keep_nan: bool = False,
 ) -> DataFrame:
-    """Read a stored table with a declared schema (S3).
+    """Read a stored table with a declared schema.
 
     Parquet by default; any other format Spark reads can be named, with its
     options. Filters and projections applied later reach the scan.

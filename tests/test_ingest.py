@@ -8,9 +8,6 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-from pyspark.sql import Row
-from pyspark.sql import functions as F
-
 from pitchside import schemas
 from pitchside.operators import ingest
 from pitchside.sources.pages import table_rows
