@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.session import checkpoint_root
+from pitchside.sources.tables import nan_to_null
 
 # ISO-8601 local date-time to the microsecond, with no zone.
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -34,8 +35,11 @@ def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None =
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read JSON lines back with a declared schema, in the schema's column order."""
-    return (
+    """Read JSON lines back with a declared schema, in the schema's column order.
+
+    NaN in a double column comes back as null, as from every other scan.
+    """
+    return nan_to_null(
         spark.read.schema(schema)
         .option("timestampNTZFormat", ISO_TIMESTAMP)
         .json(path)

@@ -91,3 +91,19 @@ def read_knockout_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_odds_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan(spark, table_path(data_dir, "odds_documents"), schemas.ODDS_DOCUMENTS)
+
+
+def read_matches_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Match records from JSON with the match-log schema; NaN expected goals become null.
+
+    JSON Lines (one record per line) is the default, since a file can then be
+    split across tasks. ``multi_line`` reads files that each hold one JSON
+    array of records; such a file is read whole by one task.
+    Timestamps are ISO-8601 text without a zone.
+    """
+    reader = (
+        spark.read.schema(schemas.MATCH_LOG)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        .option("multiLine", "true" if multi_line else "false")
+    )
+    return nan_to_null(reader.json(path).select(*schemas.MATCH_COLUMNS))
