@@ -73,8 +73,12 @@ def _fold(initial: float, k: float, scale: float):
                     sh = 0.5
                 nh = rh + k * (sh - eh)
                 na = ra + k * ((1.0 - sh) - ea)
-                ratings[h] = nh
-                ratings[a] = na
+                if h == a:
+                    # One team on both sides gains both sides' changes.
+                    ratings[h] = rh + (nh - rh) + (na - ra)
+                else:
+                    ratings[h] = nh
+                    ratings[a] = na
                 home_pre[i] = rh
                 away_pre[i] = ra
                 home_post[i] = nh
@@ -102,8 +106,11 @@ def elo_pre_match(
     recorded, then each side gains ``k * (s - E)`` computed from the
     pre-match ratings, with ``s`` 1 for more goals, 0 for fewer and 0.5
     otherwise (missing goals count as a draw). Team names match exactly and a
-    null name is one team. Ratings are kept per ``league_id``; the order is
-    date (nulls last), then ``match_id``.
+    null name is one team; a team on both sides of a match gains both sides'
+    changes, so the ratings of a league always sum to the initial rating
+    times the teams seen. Ratings are kept per ``league_id``; the order is
+    date (nulls last), then ``match_id``. ``*_elo_post`` is each side's
+    pre-match rating plus its own change.
 
     Needs ``league_id, match_id, date, home_team, away_team, home_goals,
     away_goals``; every other column passes through. Select only the columns
@@ -146,8 +153,8 @@ def elo_final(rated: DataFrame) -> DataFrame:
 
     Reads the fold's output once: both sides become rows, then a partial and
     final aggregate per ``(league_id, team)`` keeps the rating of the latest
-    appearance. A team on both sides of one match counts it once, and its
-    away rating, written last, is the one kept.
+    appearance. A team on both sides of one match counts it once, with the
+    rating it holds after both sides' changes.
     """
     appearances = _appearances_for_final(rated)
     latest = F.struct(
@@ -161,10 +168,11 @@ def elo_final(rated: DataFrame) -> DataFrame:
 
 def _appearances_for_final(rated: DataFrame) -> DataFrame:
     same = F.col("home_team").eqNullSafe(F.col("away_team"))
+    both = F.col("home_elo_post") + (F.col("away_elo_post") - F.col("away_elo_pre"))
     sides = F.array(
         F.struct(
             F.col("home_team").alias("team"),
-            F.col("home_elo_post").alias("elo_post"),
+            F.when(same, both).otherwise(F.col("home_elo_post")).alias("elo_post"),
             F.lit(0).alias("_side_order"),
             F.lit(True).alias("_counts"),
         ),
@@ -175,4 +183,5 @@ def _appearances_for_final(rated: DataFrame) -> DataFrame:
             (~same).alias("_counts"),
         ),
     )
-    return rated.select("league_id", "match_id", "date", F.inline(sides))
+    # A team on both sides appears once, with its rating after both changes.
+    return rated.select("league_id", "match_id", "date", F.inline(sides)).filter(F.col("_counts"))
