@@ -216,3 +216,38 @@ def test_league_lookup_takes_the_first_catalogue_match(spark):
     assert got["accent"] == (12, "Côte Brune Super Cup")
     assert got["none"] == (None, None)
     assert got["spaced"] == (9, "champions cup u19 ")
+
+
+def _linked(odd_dir, folder, match_log):
+    """A table folder with every odd table but the match log, which is ``match_log``."""
+    import os
+    from pathlib import Path
+
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for t in ["fixture_payloads", "schedule_pages", "knockout_ties", "odds_documents", "leagues", "league_aliases"]:
+        os.symlink(f"{odd_dir}/{t}.parquet", f"{folder}/{t}.parquet")
+    os.symlink(match_log, f"{folder}/match_log.parquet")
+    return folder
+
+
+def test_all_sources_equal_pages_merged_after_payloads(spark, odd_dir, scratch):
+    from compare import assert_same
+    from pitchside.plans import ingestion
+
+    both = ingestion.ingest_all_sources(spark, odd_dir, target="accent", run_ts=T, out=f"{scratch}/both")
+    ingestion.ingest_api_payloads(spark, odd_dir, target="accent", run_ts=T, out=f"{scratch}/api")
+    after_api = _linked(odd_dir, f"{scratch}/after_api", f"{scratch}/api/match_log")
+    chained = ingestion.ingest_schedule_pages(spark, after_api, run_ts=T, out=f"{scratch}/chained")
+    assert_same(both, chained.toPandas())
+
+
+def test_incremental_features_equal_a_full_rebuild(spark, odd_dir, scratch):
+    from compare import assert_same
+    from pitchside.operators import features as feat
+    from pitchside.plans import ingestion
+    from pitchside.sources.tables import read_match_log
+
+    refreshed = ingestion.incremental_features_after_merge(spark, odd_dir, target="accent", run_ts=T, out=f"{scratch}/inc")
+    merged = _linked(odd_dir, f"{scratch}/merged", f"{scratch}/inc/match_log")
+    full = feat.feature_table(read_match_log(spark, merged))
+    assert_same(refreshed, full.toPandas())
