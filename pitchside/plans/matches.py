@@ -26,13 +26,15 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_table(read_match_log(spark, data_dir))
 
 
-def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build the feature table, write it partitioned by season and read it back.
 
-    Logs how many rows were read and how many were dropped for missing form.
+    ``out`` is replaced by the new table (a fresh folder of the shared work
+    folder by default). Logs how many rows were read and how many were
+    dropped for missing form.
     """
     build = feat.build_features(read_match_log(spark, data_dir))
-    path = run_folder(spark, "features")
+    path = out or run_folder(spark, "features")
     feat.write_features(build.features, path)
     log.info("features written to %s: %s", path, build.observation.get)
     return feat.read_features(spark, path)
