@@ -31,6 +31,7 @@ from pitchside.functions.columns import epoch_to_timestamp, match_result, season
 from pitchside.session import checkpoint_root
 from pitchside.sources.pages import extract_rows
 from pitchside.sources.sinks import with_position
+from pitchside.sources.tables import spread
 
 # Statuses of a finished fixture, after upper-casing.
 FINISHED_STATUSES = ["FT", "FINISHED"]
@@ -162,7 +163,7 @@ def payload_fixtures(payloads: DataFrame) -> DataFrame:
     give no rows. ``pos`` is the fixture's 0-based place in its array, so
     ``(fetched_at, payload_id, pos)`` is the arrival order of records.
     """
-    usable = payloads.filter(payload_problem(F.col("http_status"), F.col("body")).isNull())
+    usable = spread(payloads, "payload_id").filter(payload_problem(F.col("http_status"), F.col("body")).isNull())
     parsed = usable.select(
         "payload_id", "league_id", "season_year", "fetched_at",
         F.from_json("body", schemas.PAYLOAD_BODY).alias("b"),
@@ -270,10 +271,13 @@ def page_records(rows: DataFrame, extracted_at: Column) -> DataFrame:
 
 
 def schedule_rows(pages: DataFrame) -> DataFrame:
-    """Cell texts of every row of the first ``tbody`` of every table of every page."""
-    return extract_rows(
-        pages.select("page_id", "league_id", "season_year", "fetched_at", "html")
-    )
+    """Cell texts of every row of the first ``tbody`` of every table of every page.
+
+    Parsing is the costly per-page step, so the pages are first spread over
+    the cluster's cores.
+    """
+    chosen = pages.select("page_id", "league_id", "season_year", "fetched_at", "html")
+    return extract_rows(spread(chosen, "page_id"))
 
 
 # ---------------------------------------------------------------- merge

@@ -107,3 +107,19 @@ def read_matches_json(spark: SparkSession, path: str, multi_line: bool = False)
         .option("multiLine", "true" if multi_line else "false")
     )
     return nan_to_null(reader.json(path).select(*schemas.MATCH_COLUMNS))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned by ``key`` over the cluster's cores if it has fewer partitions.
+
+    A landed table stored as a few large files reads as a few partitions;
+    heavy per-row work on it (parsing pages or bodies) would then run on a
+    few cores. A table already split wider is left as it is, so nothing is
+    shuffled for nothing; so is a stream, whose source decides its batches.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
