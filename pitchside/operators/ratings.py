@@ -51,6 +51,7 @@ def _fold(initial: float, k: float, scale: float):
             away = pdf["away_team"].tolist()
             hg = pdf["home_goals"].to_numpy(dtype="float64", na_value=np.nan)
             ag = pdf["away_goals"].to_numpy(dtype="float64", na_value=np.nan)
+            seeds = pdf["_seed"].to_numpy(dtype="float64", na_value=np.nan) if "_seed" in pdf else None
             home_pre = np.empty(n)
             away_pre = np.empty(n)
             home_post = np.empty(n)
@@ -60,6 +61,10 @@ def _fold(initial: float, k: float, scale: float):
                     league = leagues[i]
                     ratings = {}
                 h, a = home[i], away[i]
+                if seeds is not None and not np.isnan(seeds[i]):
+                    # A starting rating, sorted ahead of the league's matches.
+                    ratings[h] = seeds[i]
+                    continue
                 rh = ratings.get(h, initial)
                 ra = ratings.get(a, initial)
                 eh = 1.0 / (1.0 + 10.0 ** ((ra - rh) / scale))
@@ -88,6 +93,8 @@ def _fold(initial: float, k: float, scale: float):
             out["away_elo_pre"] = away_pre
             out["home_elo_post"] = home_post
             out["away_elo_post"] = away_post
+            if seeds is not None:
+                out = out[np.isnan(seeds)].drop(columns=["_seed"])
             yield out
 
     return run
@@ -99,6 +106,7 @@ def elo_pre_match(
     k: float = K_FACTOR,
     scale: float = SCALE,
     num_partitions: int | None = None,
+    starting: DataFrame | None = None,
 ) -> DataFrame:
     """Add both sides' ratings before and after every match.
 
@@ -115,6 +123,11 @@ def elo_pre_match(
     Needs ``league_id, match_id, date, home_team, away_team, home_goals,
     away_goals``; every other column passes through. Select only the columns
     you need before calling: all of them cross into Python.
+
+    ``starting`` (``league_id, team, elo``) continues a fold: those teams
+    start from the given ratings instead of ``initial``. The starting rows
+    travel with the matches through the same shuffle and sort, ahead of
+    their league's matches, so no state passes through the driver.
     """
     spark = matches.sparkSession
     if num_partitions is None:
@@ -123,9 +136,21 @@ def elo_pre_match(
         matches.schema.fields
         + [T.StructField(c, T.DoubleType(), False) for c in RATING_COLUMNS]
     )
-    ordered = matches.repartition(num_partitions, "league_id").sortWithinPartitions(
-        F.col("league_id"), *chronological()
-    )
+    rows = matches
+    order = [F.col("league_id"), *chronological()]
+    if starting is not None:
+        seeds = starting.select(
+            *[
+                F.col("league_id") if f.name == "league_id"
+                else F.col("team").alias("home_team") if f.name == "home_team"
+                else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in matches.schema.fields
+            ],
+            F.col("elo").cast("double").alias("_seed"),
+        )
+        rows = matches.withColumn("_seed", F.lit(None).cast("double")).unionByName(seeds)
+        order = [F.col("league_id"), F.col("_seed").isNull(), *chronological()]
+    ordered = rows.repartition(num_partitions, "league_id").sortWithinPartitions(*order)
     return ordered.mapInPandas(_fold(initial, k, scale), out_schema)
 
 
