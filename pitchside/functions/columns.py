@@ -14,18 +14,36 @@ from pyspark.sql import functions as F
 _MAX_EPOCH_SECONDS = 253402300799
 
 
+# The epoch as a zone-less timestamp.
+_EPOCH = "1970-01-01 00:00:00"
+
+
 def epoch_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds to a zone-less UTC timestamp; null if absent, 0 or invalid."""
+    """Epoch seconds to a zone-less UTC timestamp; null if absent, 0 or invalid.
+
+    The seconds are added to the zone-less epoch, so the result does not
+    depend on the session's time zone.
+    """
     valid = seconds.isNotNull() & (seconds != 0) & (F.abs(seconds) <= _MAX_EPOCH_SECONDS)
-    return F.when(valid, F.timestamp_seconds(seconds)).cast("timestamp_ntz")
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    return F.when(valid, F.timestamp_add("SECOND", seconds, epoch))
 
 
 def parse_date(text: Column, formats: list[str] | tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:
-    """Text to a zone-less timestamp by the first format that fits; null if none."""
+    """Text to a zone-less timestamp by the first format that fits; null if none.
+
+    Date-only formats are read as dates, so midnight never falls into a
+    daylight-saving gap of the session's time zone; formats with a time of
+    day are read in the session's zone (UTC once the session is configured).
+    """
     trimmed = F.trim(text)
-    parsed = [F.try_to_timestamp(trimmed, F.lit(fmt)) for fmt in formats]
-    value = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
-    return value.cast("timestamp_ntz")
+    parsed = []
+    for fmt in formats:
+        if any(ch in fmt for ch in "HhKkmsSa"):
+            parsed.append(F.try_to_timestamp(trimmed, F.lit(fmt)).cast("timestamp_ntz"))
+        else:
+            parsed.append(F.try_to_date(trimmed, fmt).cast("timestamp_ntz"))
+    return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 
 def season_label(start_year: Column) -> Column:

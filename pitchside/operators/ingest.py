@@ -252,7 +252,7 @@ def page_records(rows: DataFrame, extracted_at: Column) -> DataFrame:
         "league_id",
         F.lit(None).cast("long").alias("fixture_id"),
         season_label(F.col("season_year")).alias("season"),
-        F.try_to_timestamp(F.get(cells, 0), F.lit("yyyy-MM-dd")).cast("timestamp_ntz").alias("date"),
+        F.try_to_date(F.get(cells, 0), "yyyy-MM-dd").cast("timestamp_ntz").alias("date"),
         home.alias("home_team"),
         away.alias("away_team"),
         hg.alias("home_goals"),

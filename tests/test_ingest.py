@@ -251,3 +251,23 @@ def test_incremental_features_equal_a_full_rebuild(spark, odd_dir, scratch):
     merged = _linked(odd_dir, f"{scratch}/merged", f"{scratch}/inc/match_log")
     full = feat.feature_table(read_match_log(spark, merged))
     assert_same(refreshed, full.toPandas())
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    # A zone whose clocks jump at midnight, so a midnight read in it would move.
+    payloads = _payloads(spark, [(200, json.dumps({"fixtures": [_fixture(1, 1630800000, "FT")]}))])
+    page = PAGE.replace("2021-08-14", "2021-09-05")
+    pages = spark.createDataFrame([(1, 1003, 2021, "https://example.org/p", datetime(2022, 1, 1), page)], schemas.SCHEDULE_PAGES)
+
+    def dates():
+        api = [r.date for r in ingest.api_records(ingest.payload_fixtures(payloads), ingest.run_time(T)).collect()]
+        web = [r.date for r in ingest.page_records(ingest.schedule_rows(pages), ingest.run_time(T)).collect()]
+        return api, web
+
+    utc = dates()
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        assert dates() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc[0] == [datetime(2021, 9, 5, 0, 0)] and datetime(2021, 9, 5) in utc[1]
