@@ -291,13 +291,15 @@ class Merge:
     the merged records: ``season``, ``source`` and ``outcome`` (``inserted``,
     ``updated`` or ``unchanged``). ``touched`` lists the distinct
     ``league_id`` of rows the merge changed or added. ``next_id`` is the
-    first storage id free after the merge.
+    first storage id free after the merge. ``winners`` are the records that
+    won their keys, checkpointed.
     """
 
     log: DataFrame
     outcomes: DataFrame
     touched: DataFrame
     next_id: int
+    winners: DataFrame
 
 
 def latest_per_key(records: DataFrame, key: list[str]) -> DataFrame:
@@ -395,7 +397,7 @@ def merge_records(
         .unionByName(fresh.select("league_id"))
         .distinct()
     )
-    return Merge(new_log, outcomes, touched, next_id + n_fresh)
+    return Merge(new_log, outcomes, touched, next_id + n_fresh, winners.drop("_order"))
 
 
 def outcome_counts(outcomes: DataFrame, by: list[str]) -> DataFrame:
