@@ -33,9 +33,7 @@ def odds_report(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """
     folder = out or run_folder(spark, "odds_report")
     shares = _shares(spark, data_dir).persist()
-    table = odds.champion_table(shares)
-    sinks.write_snapshot(table, f"{folder}/odds_table")
-    table = spark.read.parquet(f"{folder}/odds_table")
+    table = sinks.write_and_read(odds.champion_table(shares), f"{folder}/odds_table")
     sinks.write_snapshot(odds.stage_funnel(shares), f"{folder}/stage_funnel")
     sinks.write_snapshot(odds.stage_distribution(shares), f"{folder}/stage_distribution")
     sinks.write_snapshot(odds.odds_summary(table), f"{folder}/summary")

@@ -71,6 +71,16 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet snapshot and return it read back with the same schema.
+
+    The schema is declared on the read, so an empty snapshot reads back as an
+    empty table rather than failing schema inference.
+    """
+    write_snapshot(df, path, partition_by)
+    return read_snapshot(df.sparkSession, path, df.schema)
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet snapshot back with its declared schema and column order.
 
