@@ -210,3 +210,22 @@ def _appearances_for_final(rated: DataFrame) -> DataFrame:
     )
     # A team on both sides appears once, with its rating after both changes.
     return rated.select("league_id", "match_id", "date", F.inline(sides)).filter(F.col("_counts"))
+
+
+def rating_conservation(final: DataFrame, initial: float = INITIAL_RATING) -> DataFrame:
+    """Per league: teams seen, the sum of their ratings, what it should be, and the gap.
+
+    Every match moves its two sides by opposite amounts, so a league's
+    ratings always sum to ``initial`` times its teams; a gap beyond rounding
+    means the log or the fold is wrong.
+    """
+    return final.groupBy("league_id").agg(
+        F.count(F.lit(1)).alias("teams"),
+        F.sum("elo").alias("total"),
+    ).select(
+        "league_id",
+        "teams",
+        "total",
+        (F.lit(initial) * F.col("teams")).alias("expected"),
+        (F.col("total") - F.lit(initial) * F.col("teams")).alias("gap"),
+    )

@@ -137,3 +137,8 @@ def approx_distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feature_quality_report(_features(spark, data_dir))
 
+
+
+def rating_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league, whether the final ratings sum to 1500 times the teams seen."""
+    return ratings.rating_conservation(elo_final(spark, data_dir))

@@ -1,12 +1,2 @@
-WITH RECURSIVE {{rated}},
-sides AS (
-    SELECT league_id, rn, 0 AS side, home_team AS team,
-           CASE WHEN home_team IS NOT DISTINCT FROM away_team
-                THEN home_elo_post + (away_elo_post - away_elo_pre) ELSE home_elo_post END AS elo
-    FROM rated
-    UNION ALL
-    SELECT league_id, rn, 1 AS side, away_team AS team, away_elo_post AS elo
-    FROM rated WHERE NOT (home_team IS NOT DISTINCT FROM away_team)
-)
-SELECT league_id, team, arg_max(elo, rn * 2 + side) AS elo, count(*)::BIGINT AS matches
-FROM sides GROUP BY league_id, team
+WITH RECURSIVE {{final}}
+SELECT league_id, team, elo, matches FROM final
