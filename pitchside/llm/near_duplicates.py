@@ -35,6 +35,9 @@ MAX_DISTANCE = 2 * CHUNKS - 1
 BLOCK_SIGNATURES = 20_000
 BLOCK_SHINGLES = 400_000
 
+# Size of the bitmap that tells which ids may belong to a proposed group: 4 MB.
+BITMAP_BITS = 1 << 25
+
 _SCALE = mix(np.arange(1, COMPONENTS + 1, dtype=U64)) | U64(1)
 _SHIFT = mix(np.arange(101, COMPONENTS + 101, dtype=U64))
 
@@ -295,22 +298,39 @@ def near_duplicates(
     )
 
 
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bit for each value of ``hashes(bit)``; of the same size however many there are."""
+    word, mask = F.shiftright("bit", 6).alias("word"), F.expr("shiftleft(1L, cast(bit & 63 AS int))").alias("mask")
+    words = hashes.select(word, mask).groupBy("word").agg(F.bit_or("mask").alias("mask")).toArrow()
+    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["mask"].to_numpy()
+    return bitmap
+
+
 def _confirmed(texts: DataFrame, groups: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The links, on whole shingle sets, between classes of the same proposed group."""
+    """The links, on whole shingle sets, between classes of the same proposed group.
+
+    A bitmap of the groups' ids spares most other texts the way to the join.
+    """
+
+    def bit(column: str) -> F.Column:
+        return F.pmod(F.xxhash64(column), F.lit(BITMAP_BITS)).alias("bit")
+
+    bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap(groups.select(bit("first_id"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in text_chunks(batch["text"]):
-                found = [s for s in shingle_sets(batch["text"].slice(start, end - start), shingle_words) if len(s)]
+            bits = batch["bit"].to_numpy()
+            wanted = batch.filter(pa.array((bitmap.value[bits >> 6] >> (bits & 63) & 1).astype(bool)))["text"]
+            for start, end in text_chunks(wanted):
+                found = [s for s in shingle_sets(wanted.slice(start, end - start), shingle_words) if len(s)]
                 if found:
                     packed = pa.array([s.tobytes() for s in found], pa.binary())
                     yield pa.RecordBatch.from_arrays(
                         [*map(pa.array, identities(found).T), packed], ["high", "low", "shingles"]
                     )
 
-    first = groups.select(F.col("first_id").alias("wanted")).distinct()
-    members = texts.join(first, texts["id"].eqNullSafe(first["wanted"]), "left_semi")
-    whole = members.select("text").mapInArrow(sets, "high long, low long, shingles binary")
+    whole = texts.select("text", bit("id")).mapInArrow(sets, "high long, low long, shingles binary")
     total = groups.groupBy("root").agg(F.sum("size").alias("total"))
     wanted = groups.join(total, "root").select("high", "low", "class", "root", "total")
     rows = whole.join(wanted, ["high", "low"]).dropDuplicates(["class"]).drop("high", "low")
