@@ -82,11 +82,12 @@ def _codes(separators: bytes) -> np.ndarray:
     return codes
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, separators: np.ndarray, head: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and where each text's words begin (one offset more than texts).
 
     Words are maximal runs of bytes outside ``separators``; ASCII letters
-    count as lower case. A null text has no words.
+    count as lower case. A null text has no words. With ``head``, only that
+    many first bytes of each word count.
     """
     data, at = _parts(texts)
     word = ~separators[data]
@@ -99,7 +100,11 @@ def word_hashes(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np
     if not len(first):
         return np.zeros(0, U64), offsets
     power, inverse = _powers(max(20, int(len(data)).bit_length()))
-    sums = np.add.reduceat(_codes(separators.tobytes())[data] * power[: len(data)], first)
+    codes = _codes(separators.tobytes())[data] * power[: len(data)]
+    if head:
+        depth = np.arange(first[0], len(data)) - np.repeat(first, np.diff(first, append=len(data)))
+        codes[first[0] :][depth >= head] = 0
+    sums = np.add.reduceat(codes, first)
     return mix(sums * inverse[first]), offsets
 
 
