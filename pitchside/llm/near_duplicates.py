@@ -17,10 +17,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.llm.bitmap import bit_of, bitmap_of, is_set
 from pitchside.llm.components import connected_components, store
 from pitchside.llm.words import SPACES, U64, gram_hashes, inside, mix, text_chunks, word_hashes
 from pitchside.sources.tables import table_path
@@ -35,9 +37,6 @@ MAX_DISTANCE = 2 * CHUNKS - 1
 BLOCK_SIGNATURES = 20_000
 BLOCK_SHINGLES = 400_000
 
-# Size of the bitmap that tells which ids may belong to a proposed group: 4 MB.
-BITMAP_BITS = 1 << 25
-
 _SCALE = mix(np.arange(1, COMPONENTS + 1, dtype=U64)) | U64(1)
 _SHIFT = mix(np.arange(101, COMPONENTS + 101, dtype=U64))
 
@@ -298,30 +297,17 @@ def near_duplicates(
     )
 
 
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """A bit for each value of ``hashes(bit)``; of the same size however many there are."""
-    word, mask = F.shiftright("bit", 6).alias("word"), F.expr("shiftleft(1L, cast(bit & 63 AS int))").alias("mask")
-    words = hashes.select(word, mask).groupBy("word").agg(F.bit_or("mask").alias("mask")).toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    bitmap[words["word"].to_numpy()] = words["mask"].to_numpy()
-    return bitmap
-
-
 def _confirmed(texts: DataFrame, groups: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The links, on whole shingle sets, between classes of the same proposed group.
 
     A bitmap of the groups' ids spares most other texts the way to the join.
     """
 
-    def bit(column: str) -> F.Column:
-        return F.pmod(F.xxhash64(column), F.lit(BITMAP_BITS)).alias("bit")
-
-    bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap(groups.select(bit("first_id"))))
+    bitmap = texts.sparkSession.sparkContext.broadcast(bitmap_of(groups, "first_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = batch["bit"].to_numpy()
-            wanted = batch.filter(pa.array((bitmap.value[bits >> 6] >> (bits & 63) & 1).astype(bool)))["text"]
+            wanted = batch.filter(pa.array(is_set(bitmap.value, batch["bit"].to_numpy())))["text"]
             for start, end in text_chunks(wanted):
                 found = [s for s in shingle_sets(wanted.slice(start, end - start), shingle_words) if len(s)]
                 if found:
@@ -330,7 +316,7 @@ def _confirmed(texts: DataFrame, groups: DataFrame, shingle_words: int, percent:
                         [*map(pa.array, identities(found).T), packed], ["high", "low", "shingles"]
                     )
 
-    whole = texts.select("text", bit("id")).mapInArrow(sets, "high long, low long, shingles binary")
+    whole = texts.select("text", bit_of("id")).mapInArrow(sets, "high long, low long, shingles binary")
     total = groups.groupBy("root").agg(F.sum("size").alias("total"))
     wanted = groups.join(total, "root").select("high", "low", "class", "root", "total")
     rows = whole.join(wanted, ["high", "low"]).dropDuplicates(["class"]).drop("high", "low")
@@ -338,6 +324,32 @@ def _confirmed(texts: DataFrame, groups: DataFrame, shingle_words: int, percent:
     return cells.drop("total").mapInArrow(_confirm(percent), "a long, b long")
 
 
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, that of the smallest id.
+
+    Documents without words stay, as do all columns. Of repeated rows one
+    stays; rows with an equal id and different texts are different documents.
+    Only documents with a near duplicate are shuffled.
+    """
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("key")
+    keyed = docs.select(key, F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    found = near_duplicates(keyed, "key", "text", shingle_words, percent).where("n_shingles > 0")
+    groups = found.groupBy("key").agg(F.count("*").alias("rows"), F.min("component_id").alias("first"))
+    crowded = groups.where("key <> first OR rows > 1").select("key", (F.col("key") == F.col("first")).alias("stays"))
+    crowded = store(crowded, "crowded")
+    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap_of(crowded, "key"))
+
+    @F.pandas_udf("boolean")
+    def listed(bits: pd.Series) -> pd.Series:
+        return pd.Series(is_set(bitmap.value, bits.to_numpy()))
+
+    marked = keyed.select("key", "row", listed(bit_of("key")).alias("listed"))
+    others = marked.where("listed").join(crowded, "key", "left").where("stays IS NULL OR stays")
+    return marked.where("NOT listed").select("row.*").unionAll(others.dropDuplicates(["key"]).select("row.*"))
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole document table on four-word shingles.
 

@@ -20,7 +20,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.components import store
 from pitchside.llm.words import text_chunks
 from pitchside.sources.tables import table_path
 
@@ -28,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
 # Pieces packed together. More pieces waste less room; a task holds one group.
-GROUP_PIECES = 20_000
+GROUP_PIECES = 5_000
 
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -161,8 +160,8 @@ def pack_documents(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"
     schema += ", ids array<int>" if with_ids else ""
-    pieces = store(texts.mapInArrow(_pieces(settings, tokens, with_ids), schema), "pieces")
-    groups = max(1, -(-pieces.count() // group_pieces))
+    pieces = texts.mapInArrow(_pieces(settings, tokens, with_ids), schema)
+    groups = max(1, docs.count() // group_pieces)
     dealt = F.xxhash64("id", "start", "ids_crc32")
     grouped = pieces.repartition(groups, dealt).sortWithinPartitions(dealt, "id", "start", "ids_crc32")
     packed = grouped.mapInArrow(_pack(tokens, group_pieces), f"{schema}, sequence_id long, offset long")
