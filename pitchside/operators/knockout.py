@@ -375,47 +375,3 @@ def play_round(entrants: DataFrame, model, seed: int) -> tuple[DataFrame, DataFr
         F.col("matches_after").alias("matches_played"),
     )
     return sampled, next_round
-
-
-def play_bracket(entrants: DataFrame, model, seed: int, rounds: int) -> DataFrame:
-    """Play ``rounds`` rounds for every bracket in ``entrants`` at once.
-
-    Each round is :func:`play_round` over all brackets together; its winners,
-    with their updated state, enter the next round. Every round's output is
-    checkpointed, so the plan of round ``r`` does not carry all earlier
-    rounds. Returns every played tie: ``league_id, bracket_id, round, pair,
-    home_team, away_team, p_draw, p_home, p_away, winner, loser``.
-    """
-    played_rounds = []
-    current = entrants
-    for _ in range(rounds):
-        played, current = play_round(current, model, seed)
-        played_rounds.append(
-            played.select(
-                "league_id", "bracket_id", "round", "pair", "home_team", "away_team",
-                "p_draw", "p_home", "p_away", "winner", "loser",
-            ).checkpoint(eager=True)
-        )
-        current = current.checkpoint(eager=True)
-    out = played_rounds[0]
-    for more in played_rounds[1:]:
-        out = out.unionByName(more)
-    return out
-
-
-def replicate_field(field: DataFrame, brackets: int) -> DataFrame:
-    """The seeded field of each league entered in ``brackets`` independent brackets, round 1."""
-    return field.select(
-        "*",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(brackets - 1).cast("long"))).alias("bracket_id"),
-        F.lit(1).alias("round"),
-    )
-
-
-def simulated_stage_odds(ties: DataFrame) -> DataFrame:
-    """Stage counts and shares over played brackets (each tie played once)."""
-    reached = stage_reached(ties).distinct()
-    counts = reached.groupBy("league_id", "stage", "team").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(brackets_per_league(ties), "league_id").select(
-        "league_id", "stage", "team", "n", (F.col("n") / F.col("brackets")).alias("p")
-    )
