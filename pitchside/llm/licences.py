@@ -32,9 +32,8 @@ SENTENCES = {
     "apache-comply": "you may not use this file except in compliance with the License.",
     "gpl3-named": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-free": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-        " option) any later version."
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
+        " the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     ),
     "gpl2-free": (
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
