@@ -51,11 +51,6 @@ def season_label(start_year: Column) -> Column:
     return F.format_string("%d-%d", start_year, start_year + 1)
 
 
-def season_start_year(label: Column) -> Column:
-    """Season label ``2023-2024`` back to its start year 2023; null if not a number."""
-    return F.substring_index(label, "-", 1).try_cast("int")
-
-
 def match_result(home_goals: Column, away_goals: Column) -> Column:
     """``H``, ``A`` or ``D`` from the goals; null if either goal is null."""
     return (
@@ -75,25 +70,11 @@ def encode_target(result: Column) -> Column:
     )
 
 
-def target_name(target: Column) -> Column:
-    """Class code back to its name."""
-    return (
-        F.when(target == 0, F.lit("draw"))
-        .when(target == 1, F.lit("home_win"))
-        .when(target == 2, F.lit("away_win"))
-    )
-
-
 def expected_score(own: Column, opponent: Column, scale: float = 400.0) -> Column:
     """Elo expectation ``1 / (1 + 10^((opponent - own) / scale))``."""
     return F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (opponent - own) / F.lit(scale)))
 
 
-def elo_delta(own: Column, opponent: Column, score: Column, k: float = 32.0, scale: float = 400.0) -> Column:
-    """Rating change ``k * (score - E)``; score is 1 for a win, 0.5 a draw, 0 a loss."""
-    return F.lit(k) * (score - expected_score(own, opponent, scale))
-
-
 def decisive_odds(p_home: Column, p_away: Column) -> Column:
     """Home side's share of the decisive odds, ``p_home / (p_home + p_away)``; 0.5 if both are 0."""
     total = p_home + p_away
@@ -105,14 +86,27 @@ def format_percent(p: Column, places: int = 2) -> Column:
     return F.bround(p * F.lit(100.0), places)
 
 
-def percent_text(p: Column, places: int = 2) -> Column:
-    """Probability as text such as ``12.50%``."""
-    return F.format_string(f"%.{places}f%%", p * F.lit(100.0))
-
+def json_value(body: Column) -> Column:
+    """``body`` if it is exactly one valid JSON value, else null.
 
-def share_value(value: Column) -> Column:
-    """A share read as text: its number, or 0 when absent or not a number."""
-    return F.coalesce(value.try_cast("double"), F.lit(0.0))
+    Spark's parser stops after the first value, so the body is put inside an
+    object whose next field is only reached if nothing else follows. A repeated
+    key is valid.
+    """
+    wrapped = F.concat(F.lit('{"value":'), body, F.lit(',"end":true}'))
+    parsed = F.from_json(wrapped, "value string, end boolean")
+    return F.when(parsed["end"], parsed["value"])
+
+
+def json_numbers(text: Column) -> Column:
+    """A JSON object's entries as numbers, 0 for values that aren't numbers; null if it isn't an object."""
+    values = F.from_json(text, "map<string,variant>")
+    return F.transform_values(
+        values,
+        lambda _, v: F.when(
+            F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(v, "$", "double")
+        ).otherwise(0.0),
+    )
 
 
 def unit_hash(*parts: Column) -> Column:

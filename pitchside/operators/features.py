@@ -138,14 +138,18 @@ def write_features(features: DataFrame, path: str) -> None:
     features.write.mode("overwrite").partitionBy("season").parquet(path)
 
 
-def write_features_by_league(features: DataFrame, path: str, replace_leagues_only: bool = False) -> None:
+def write_features_by_league(features: DataFrame, path: str, only_leagues: DataFrame | None = None) -> None:
     """Write the feature table partitioned by league.
 
-    With ``replace_leagues_only`` only the leagues present in ``features``
-    are replaced (dynamic partition overwrite); every other league's files
-    stay as they were.
+    With ``only_leagues(league_id)`` just those leagues' folders are replaced,
+    also of leagues that have no features any more; every other league's files
+    stay as they were. Each of them gets one row without a match, so that its
+    folder is always written; :func:`read_features` leaves those rows out.
     """
-    mode = "dynamic" if replace_leagues_only else "static"
+    if only_leagues is not None:
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in features.schema if f.name != "league_id"]
+        features = features.unionByName(only_leagues.select("league_id", *empty))
+    mode = "static" if only_leagues is None else "dynamic"
     (
         features.write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
@@ -156,4 +160,5 @@ def write_features_by_league(features: DataFrame, path: str, replace_leagues_onl
 
 def read_features(spark, path: str) -> DataFrame:
     """Read a written feature table back, with its declared schema and column order."""
-    return spark.read.schema(schemas.FEATURES).parquet(path).select(*schemas.FEATURE_COLUMNS)
+    stored = spark.read.schema(schemas.FEATURES).parquet(path).select(*schemas.FEATURE_COLUMNS)
+    return stored.filter(F.col("match_id").isNotNull())

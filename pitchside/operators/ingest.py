@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside import schemas
-from pitchside.functions.columns import epoch_to_timestamp, match_result, season_label
+from pitchside.functions.columns import epoch_to_timestamp, json_value, match_result, season_label
 from pitchside.session import checkpoint_root
 from pitchside.sources.pages import extract_rows
 from pitchside.sources.sinks import with_position
@@ -124,8 +124,19 @@ def resolve_league_targets(leagues: DataFrame, aliases: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- payloads
 
 
-def _variant(body: Column) -> Column:
-    return F.try_parse_json(body)
+def _fixture_texts(value: Column) -> Column:
+    """The elements of a body's ``fixtures`` array, each as JSON text; null without such an array."""
+    return F.from_json(value, "fixtures array<string>")["fixtures"]
+
+
+def body_fixtures(body: Column) -> Column:
+    """The fixture objects of a body with their 0-based places; elements that aren't objects are left out.
+
+    Each element is read by itself, so a faulty one doesn't cost the others.
+    """
+    placed = F.transform(_fixture_texts(json_value(body)), lambda text, pos: F.struct(pos.alias("pos"), text.alias("text")))
+    objects = F.filter(placed, lambda x: x["text"].startswith("{"))
+    return F.transform(objects, lambda x: F.struct(x["pos"], F.from_json(x["text"], schemas.FIXTURE).alias("f")))
 
 
 def payload_problem(http_status: Column, body: Column) -> Column:
@@ -135,9 +146,9 @@ def payload_problem(http_status: Column, body: Column) -> Column:
     not one valid JSON object; ``no_fixtures`` if it has no ``fixtures``
     array. An empty array is fine.
     """
-    v = _variant(body)
-    is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
-    has_array = F.try_variant_get(v, "$.fixtures", "array<variant>").isNotNull()
+    value = json_value(body)
+    is_object = F.coalesce(value.startswith("{"), F.lit(False))
+    has_array = _fixture_texts(value).isNotNull()
     return (
         F.when(http_status.isNull() | (http_status != 200), F.lit(HTTP_ERROR))
         .when(~is_object, F.lit(UNPARSABLE))
@@ -159,18 +170,13 @@ def quarantine_payloads(payloads: DataFrame) -> DataFrame:
 def payload_fixtures(payloads: DataFrame) -> DataFrame:
     """Every fixture object of every usable payload, with its position.
 
-    Bodies are parsed with the declared body schema; quarantined payloads
-    give no rows. ``pos`` is the fixture's 0-based place in its array, so
+    Quarantined payloads give no rows. ``pos`` is the fixture's 0-based place in its array, so
     ``(fetched_at, payload_id, pos)`` is the arrival order of records.
     """
     usable = spread(payloads, "payload_id").filter(payload_problem(F.col("http_status"), F.col("body")).isNull())
-    parsed = usable.select(
-        "payload_id", "league_id", "season_year", "fetched_at",
-        F.from_json("body", schemas.PAYLOAD_BODY).alias("b"),
-    )
-    return parsed.select(
+    return usable.select(
         "payload_id", "league_id", "season_year", "fetched_at",
-        F.posexplode("b.fixtures").alias("pos", "f"),
+        F.inline(body_fixtures(F.col("body"))),
     )
 
 

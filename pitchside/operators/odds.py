@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside import schemas
-from pitchside.functions.columns import format_percent, share_value
+from pitchside.functions.columns import format_percent, json_numbers, json_value
 
 # Stage name -> key of its share map in the document.
 SHARE_MAPS = {
@@ -28,30 +28,26 @@ SHARE_COLUMNS = [f"p_{s}" for s in STAGES]
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Parse document bodies with the declared schema.
+    """Each document's share maps as numbers, and the clubs of its count maps.
 
-    A body that is not valid JSON gives no row. The quarter-final map is the
-    first present of the three keys it appears under.
+    A body that is not exactly one JSON object gives no row. Every map is read
+    by itself, so a faulty one doesn't cost the others. A share that is not a
+    number is 0. The quarter-final map is the first present of the three keys
+    it appears under.
     """
-    schema = T.StructType(schemas.ODDS_BODY.fields + [T.StructField("_corrupt", T.StringType())])
-    parsed = documents.select(
+    fields = ", ".join(f"{name} string" for name in ["num_simulations", *schemas.STAGE_MAPS, "probabilities"])
+    keys = [*SHARE_MAPS.values(), *schemas.QUARTER_KEYS]
+    value = json_value(F.col("body"))
+    parsed = documents.filter(value.startswith("{")).select("doc_id", "league_id", F.from_json(value, fields).alias("d"))
+    shares = parsed.withColumn("p", F.from_json("d.probabilities", ", ".join(f"{k} string" for k in keys)))
+    counted = [F.map_keys(F.from_json(F.col(f"d.{m}"), "map<string,string>")) for m in schemas.STAGE_MAPS]
+    return shares.select(
         "doc_id",
         "league_id",
-        F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("d"),
-    )
-    ok = parsed.filter(F.col("d").isNotNull() & F.col("d._corrupt").isNull())
-    probs = F.col("d.probabilities")
-    empty = F.create_map().cast("map<string,string>")
-    count_keys = F.array_distinct(
-        F.flatten(F.array(*[F.map_keys(F.coalesce(F.col(f"d.{m}"), empty)) for m in schemas.STAGE_MAPS]))
-    )
-    return ok.select(
-        "doc_id",
-        "league_id",
-        F.col("d.num_simulations").alias("num_simulations"),
-        *[probs[k].alias(s) for s, k in SHARE_MAPS.items()],
-        F.coalesce(*[probs[k] for k in schemas.QUARTER_KEYS]).alias("quarterfinalist"),
-        count_keys.alias("count_keys"),
+        F.col("d.num_simulations").try_cast("long").alias("num_simulations"),
+        *[json_numbers(F.col(f"p.{k}")).alias(s) for s, k in SHARE_MAPS.items()],
+        F.coalesce(*[json_numbers(F.col(f"p.{k}")) for k in schemas.QUARTER_KEYS]).alias("quarterfinalist"),
+        F.array_distinct(F.flatten(F.array_compact(F.array(*counted)))).alias("count_keys"),
     )
 
 
@@ -61,7 +57,7 @@ def team_shares(documents: DataFrame) -> DataFrame:
     A club absent from a map, or a share that is not a number, has share 0.
     """
     parsed = parse_documents(documents)
-    empty = F.create_map().cast("map<string,string>")
+    empty = F.create_map().cast("map<string,double>")
     keys = F.array_distinct(
         F.flatten(
             F.array(*[F.map_keys(F.coalesce(F.col(s), empty)) for s in STAGES], F.col("count_keys"))
@@ -72,7 +68,7 @@ def team_shares(documents: DataFrame) -> DataFrame:
         "doc_id",
         "league_id",
         "team",
-        *[share_value(F.col(s)[F.col("team")]).alias(f"p_{s}") for s in STAGES],
+        *[F.coalesce(F.col(s)[F.col("team")], F.lit(0.0)).alias(f"p_{s}") for s in STAGES],
         *[
             F.coalesce(F.array_contains(F.map_keys(F.col(s)), F.col("team")), F.lit(False)).alias(
                 f"in_{s}"
@@ -82,10 +78,10 @@ def team_shares(documents: DataFrame) -> DataFrame:
     )
 
 
-def _title_shares(parsed: DataFrame) -> Column:
+def _title_shares() -> Column:
     """Title shares of a parsed document as numbers, 0 where not a number."""
-    empty = F.create_map().cast("map<string,string>")
-    return F.transform(F.map_values(F.coalesce(F.col("champion"), empty)), share_value)
+    empty = F.create_map().cast("map<string,double>")
+    return F.map_values(F.coalesce(F.col("champion"), empty))
 
 
 def concentration_hhi(parsed: DataFrame) -> DataFrame:
@@ -94,8 +90,11 @@ def concentration_hhi(parsed: DataFrame) -> DataFrame:
     Computed inside each document row by a higher-order function over its
     map: no explode and no shuffle.
     """
-    hhi = F.aggregate(_title_shares(parsed), F.lit(0.0), lambda acc, x: acc + x * x)
-    return parsed.select("doc_id", "league_id", hhi.alias("hhi"))
+    return parsed.select("doc_id", "league_id", _hhi())
+
+
+def _hhi() -> Column:
+    return F.aggregate(_title_shares(), F.lit(0.0), lambda acc, x: acc + x * x).alias("hhi")
 
 
 def competition_spread(parsed: DataFrame) -> DataFrame:
@@ -103,18 +102,21 @@ def competition_spread(parsed: DataFrame) -> DataFrame:
 
     All three figures are null when no club has a title share.
     """
-    positive = F.filter(_title_shares(parsed), lambda x: x > 0)
+    return parsed.select("doc_id", *_spread())
+
+
+def _spread() -> list[Column]:
+    positive = F.filter(_title_shares(), lambda x: x > 0)
     title_teams = F.size(positive).cast("long")
     some = title_teams > 0
     highest = F.when(some, F.array_max(positive))
     lowest = F.when(some, F.array_min(positive))
-    return parsed.select(
-        "doc_id",
+    return [
         title_teams.alias("title_teams"),
         highest.alias("highest"),
         lowest.alias("lowest"),
         F.try_divide(highest, lowest).alias("ratio"),
-    )
+    ]
 
 
 def favourite(parsed: DataFrame) -> DataFrame:
@@ -124,17 +126,17 @@ def favourite(parsed: DataFrame) -> DataFrame:
     share is above 0. The smallest ``(-share, name)`` entry of the map is
     found inside the row.
     """
-    empty = F.create_map().cast("map<string,string>")
+    return parsed.select("doc_id", *_favourite())
+
+
+def _favourite() -> list[Column]:
+    empty = F.create_map().cast("map<string,double>")
     entries = F.transform(
         F.map_entries(F.coalesce(F.col("champion"), empty)),
-        lambda e: F.struct((-share_value(e["value"])).alias("k"), e["key"].alias("team"), share_value(e["value"]).alias("p")),
+        lambda e: F.struct((-e["value"]).alias("k"), e["key"].alias("team"), e["value"].alias("p")),
     )
     best = F.array_min(F.filter(entries, lambda e: e["p"] > 0))
-    return parsed.select(
-        "doc_id",
-        best["team"].alias("team"),
-        F.coalesce(best["p"], F.lit(0.0)).alias("p"),
-    )
+    return [best["team"].alias("team"), F.coalesce(best["p"], F.lit(0.0)).alias("p")]
 
 
 def champion_table(shares: DataFrame) -> DataFrame:
@@ -268,14 +270,10 @@ def dashboard_headlines(parsed: DataFrame, top_rated: DataFrame) -> DataFrame:
     ``top_rated`` has one row per league (``league_id, team, elo``); it is
     joined on the document's league.
     """
-    fav = favourite(parsed)
-    hhi = concentration_hhi(parsed)
-    spread = competition_spread(parsed)
+    figures = parsed.select("doc_id", "league_id", _hhi(), *_spread(), *_favourite())
     top = top_rated.select("league_id", F.col("team").alias("top_rated"), F.col("elo").alias("top_elo"))
     return (
-        hhi.join(fav, "doc_id")
-        .join(spread, "doc_id")
-        .join(top, "league_id", "left")
+        figures.join(top, "league_id", "left")
         .select(
             "doc_id",
             "league_id",

@@ -116,11 +116,11 @@ def approx_distinct_teams(matches: DataFrame, lg_config_k: int = 14) -> DataFram
     more than six standard errors. Small sets are kept as exact coupon lists
     inside the sketch, so leagues with few names come out exact. Partial
     sketches merge on the map side; only one small sketch per league crosses
-    the shuffle.
+    the shuffle. Null names don't count; a league of null names only has 0.
     """
     teams = matches.select(
         "league_id", F.explode(F.array("home_team", "away_team")).alias("team")
-    ).filter(F.col("team").isNotNull())
+    )
     return teams.groupBy("league_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("team", lg_config_k)).alias("teams")
     )

@@ -156,37 +156,11 @@ FIXTURE = T.StructType(
     ]
 )
 
-PAYLOAD_BODY = T.StructType(
-    [
-        T.StructField("get", T.StringType()),
-        T.StructField("results", T.LongType()),
-        T.StructField("fixtures", T.ArrayType(FIXTURE)),
-    ]
-)
-
-# Stage-odds document: five count maps and the same five maps as shares.
-# Quarter-final shares appear under one of three keys, and a share may be
-# text, so shares are read as strings and cast on use.
+# Stage-odds document: five count maps, and the same five maps as shares under
+# "probabilities". Quarter-final shares appear under one of three keys.
 STAGE_MAPS = ["champions", "runners_up", "finalists", "semifinalists", "quarterfinalists"]
 QUARTER_KEYS = ["P_Quarterfinal", "quarterfinalist", "quarterfinalists"]
 
-ODDS_BODY = T.StructType(
-    [T.StructField("num_simulations", T.LongType())]
-    + [T.StructField(m, T.MapType(T.StringType(), T.StringType())) for m in STAGE_MAPS]
-    + [
-        T.StructField(
-            "probabilities",
-            T.StructType(
-                [
-                    T.StructField(m, T.MapType(T.StringType(), T.StringType()))
-                    for m in ["champions", "runners_up", "finalists", "semifinalists"]
-                    + QUARTER_KEYS
-                ]
-            ),
-        )
-    ]
-)
-
 TEAM_STATE = T.StructType(
     [
         T.StructField("league_id", T.LongType()),
