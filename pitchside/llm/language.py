@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pitchside.llm.words import text_chunks
+from pitchside.llm.words import bound_batches, text_chunks
 from pitchside.sources.tables import table_path
 
 PROFILE_GRAMS = 400
@@ -87,12 +87,17 @@ def learn_profiles(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> dict[str, l
 
     Rows without a language or text teach nothing. About ``fit_rows`` random
     texts of each language are read, all of them if it has fewer; which ones
-    depends on the texts alone. Only the profiles reach the driver.
+    depends on the texts alone. Only the profiles and the number of texts of
+    each language reach the driver.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = rows.groupBy("lang").count()
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(fit_rows) * (1 << 20) / F.col("count")
-    counts = rows.join(sizes, "lang").where(share).select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
+    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    if not sizes:
+        return {}
+    limits = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, int(fit_rows / n * (1 << 20)))))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(limits, F.col("lang")))
+    counts = chosen.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = totals.withColumn("place", place).where(F.col("place") <= PROFILE_GRAMS)
@@ -135,6 +140,7 @@ def identify_language(
     judged by itself, so repeated rows and null ids need no care; the id may
     have any type, also a struct of the row. Other columns are not read.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = rows.select("id", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema

@@ -12,11 +12,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # Texts are hashed in chunks of about this many bytes, which bounds the
 # memory of a task; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
 
+# Rows that Spark hands to Python at once. Its default of 10,000 would hold
+# gigabytes where texts are long.
+BATCH_ROWS = 1_000
+
 U64 = np.uint64
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
@@ -28,6 +33,11 @@ PUNCTUATION = np.ones(256, bool)
 PUNCTUATION[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     x = (x ^ (x >> U64(30))) * U64(0xBF58476D1CE4E5B9)
