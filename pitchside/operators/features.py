@@ -24,6 +24,7 @@ from pitchside.operators.ratings import (
     chronological,
     elo_pre_match,
 )
+from pitchside.sources.sinks import write_snapshot
 
 FORM_WINDOW = 5
 FORM_COLUMNS = [
@@ -135,7 +136,7 @@ def feature_table(matches: DataFrame, **kwargs) -> DataFrame:
 
 def write_features(features: DataFrame, path: str) -> None:
     """Write the feature table as Parquet partitioned by season, replacing ``path``."""
-    features.write.mode("overwrite").partitionBy("season").parquet(path)
+    write_snapshot(features, path, partition_by=["season"])
 
 
 def write_features_by_league(features: DataFrame, path: str, only_leagues: DataFrame | None = None) -> None:
@@ -151,7 +152,8 @@ def write_features_by_league(features: DataFrame, path: str, only_leagues: DataF
         features = features.unionByName(only_leagues.select("league_id", *empty))
     mode = "static" if only_leagues is None else "dynamic"
     (
-        features.write.mode("overwrite")
+        features.hint("rebalance", "league_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy("league_id")
         .parquet(path)

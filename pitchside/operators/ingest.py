@@ -447,3 +447,32 @@ def merge_schedule_pages(
     rows = schedule_rows(pages)
     records = page_records(rows, extracted_at)
     return merge_records(log, records, PAGE_KEY, PAGE_FIELDS, next_id), records
+
+
+# ---------------------------------------------------------------- audit
+
+
+def score_corrections(log: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Stored matches whose score the latest record of their fixture corrects, with both scores.
+
+    Of each fixture only the record of latest fetch, payload and position
+    counts, and only if it is finished and has both goals. A stored score that
+    is missing is corrected too.
+    """
+    newest = F.struct("fetched_at", "payload_id", "pos")
+    latest = fixtures.groupBy(F.col("f.fixture_id").alias("fixture_id")).agg(F.max_by("f", newest).alias("f"))
+    feed = latest.filter(F.upper("f.status").isin(*FINISHED_STATUSES)).select(
+        "fixture_id", F.col("f.goals.home").alias("feed_home"), F.col("f.goals.away").alias("feed_away")
+    )
+    stored_home, stored_away = F.col("home_goals"), F.col("away_goals")
+    same = stored_home.eqNullSafe(F.col("feed_home")) & stored_away.eqNullSafe(F.col("feed_away"))
+    outcome = match_result(stored_home, stored_away)
+    return (
+        log.join(feed.dropna(), "fixture_id")
+        .filter(~same)
+        .select(
+            "match_id", "league_id", "fixture_id",
+            stored_home.alias("stored_home"), stored_away.alias("stored_away"), "feed_home", "feed_away",
+            (~outcome.eqNullSafe(match_result(F.col("feed_home"), F.col("feed_away")))).alias("result_changed"),
+        )
+    )

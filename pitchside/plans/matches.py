@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchside import schemas
 from pitchside.operators import features as feat
-from pitchside.operators import quality, ratings, teams
+from pitchside.operators import quality, ratings, standings, teams
 from pitchside.session import run_folder
 from pitchside.sources import sinks
 from pitchside.sources.tables import read_match_log, scan, table_path
@@ -142,3 +142,13 @@ def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, whether the final ratings sum to 1500 times the teams seen."""
     return ratings.rating_conservation(elo_final(spark, data_dir))
+
+
+def deduplicate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log reduced to one row per real match."""
+    return standings.deduplicate_matches(read_match_log(spark, data_dir))
+
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league table of every competition and season."""
+    return standings.season_standings(deduplicate_matches(spark, data_dir))

@@ -64,11 +64,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table snapshot as Parquet; ``path`` is replaced."""
-    writer = df.write.mode("overwrite")
+    """Write a table snapshot as Parquet; ``path`` is replaced.
+
+    Rows of a partitioned table are first gathered by partition into tasks of
+    even size, so that a partition gets few files and a large one several.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -271,3 +271,43 @@ def test_dates_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc[0] == [datetime(2021, 9, 5, 0, 0)] and datetime(2021, 9, 5) in utc[1]
+
+
+def test_score_corrections_follow_the_latest_finished_record(spark):
+    bodies = [
+        (200, json.dumps({"fixtures": [_fixture(1, 1, "FT", hg=9, ag=9), _fixture(2, 1, "FT", hg=0, ag=2)]})),
+        (200, json.dumps({"fixtures": [_fixture(1, 1, "finished", hg=2, ag=1), _fixture(3, 1, "NS", hg=None, ag=None)]})),
+        (200, json.dumps({"fixtures": [_fixture(4, 1, "FT", hg=1, ag=None), _fixture(5, 1, "FT", hg=1, ag=1)]})),
+    ]
+    stored = [(10, 1, 1, 0), (11, 1, 2, 1), (12, 2, 2, 0), (13, 3, 1, 1), (14, 4, 0, 0), (15, 5, None, 1), (16, None, 0, 0)]
+    log = spark.createDataFrame([(*r, 7) for r in stored], "match_id long, fixture_id long, home_goals int, away_goals int, league_id long")
+    rows = ingest.score_corrections(log, ingest.payload_fixtures(_payloads(spark, bodies))).collect()
+    got = {r.match_id: (r.stored_home, r.stored_away, r.feed_home, r.feed_away, r.result_changed) for r in rows}
+    assert got == {10: (1, 0, 2, 1, False), 12: (2, 0, 0, 2, True), 15: (None, 1, 1, 1, True)}
+
+
+def test_extraction_run_counts_fixtures_and_keys(spark, odd_dir, scratch):
+    from pitchside.plans import ingestion
+
+    def fixture(fid, status="FT", **extra):
+        return _fixture(fid, 1600000000, status, **extra)
+
+    # Made-up fixtures: 1 is stored with another score, 2 as it is, 3 is new and lands twice, 4 isn't played.
+    bodies = [
+        (200, json.dumps({"fixtures": [fixture(1, hg=3), fixture(2), fixture(3), fixture(4, "NS", hg=None, ag=None)]})),
+        (200, json.dumps({"fixtures": [fixture(3, hg=2)]})),
+        (429, "{}"),
+    ]
+    kick_off = datetime(2020, 9, 13, 12, 26, 40)
+    stored = [
+        _stored(match_id=k, fixture_id=k, league_id=7, season="2020-2021", date=kick_off, home_team="Xa", away_team="Yb",
+                home_goals=1, away_goals=0, result="H", stage="Group B", status="FT", source="feed_api")
+        for k in (1, 2)
+    ]
+    spark.createDataFrame([(7, 0, "Champions Cup", None, "Cup")], schemas.LEAGUES).write.parquet(f"{scratch}/leagues.parquet")
+    spark.createDataFrame([(1, "cup", "champions")], schemas.LEAGUE_ALIASES).write.parquet(f"{scratch}/league_aliases.parquet")
+    _payloads(spark, bodies).write.parquet(f"{scratch}/fixture_payloads.parquet")
+    _log(spark, stored).write.parquet(f"{scratch}/match_log.parquet")
+    rows = ingestion.extraction_run(spark, scratch, target="cup", years=[2020], run_ts=T, out=f"{scratch}/out").collect()
+    counts = {r.season: (r.fixtures, r.finished, r.inserted, r.updated, r.unchanged) for r in rows}
+    assert counts == {"2020-2021": (5, 4, 1, 1, 1), None: (5, 4, 1, 1, 1)}
