@@ -35,6 +35,8 @@ from pitchside.sources.tables import spread
 
 # Statuses of a finished fixture, after upper-casing.
 FINISHED_STATUSES = ["FT", "FINISHED"]
+# League ingested unless another is asked for: the main continental cup.
+DEFAULT_LEAGUE = 7
 # Start years ingested unless others are asked for.
 DEFAULT_YEARS = list(range(2015, 2024))
 # Merge keys of the two sources.
@@ -416,19 +418,23 @@ def outcome_counts(outcomes: DataFrame, by: list[str]) -> DataFrame:
 # ---------------------------------------------------------------- whole flows
 
 
-def select_league_payloads(
-    payloads: DataFrame, leagues: DataFrame, aliases: DataFrame, target: str, years: list[int]
-) -> DataFrame:
-    """Payloads of the league resolved for ``target``, for the start ``years``.
+def target_league(leagues: DataFrame, aliases: DataFrame, target: str, league_id: int | None) -> DataFrame:
+    """The league to ingest, as a table of one ``league_id``: the given one, or what ``target``'s aliases find first.
 
-    The resolved league is one row; it is joined, not collected, so the
-    payload scan keeps its pushed-down year filter.
+    It is empty if no alias finds a league.
+    """
+    if league_id is not None:
+        return leagues.sparkSession.createDataFrame([(league_id,)], "league_id long")
+    found = resolve_league_targets(leagues, aliases.filter(F.col("target") == target))
+    return found.filter(F.col("league_id").isNotNull()).select("league_id")
+
+
+def select_league_payloads(payloads: DataFrame, league: DataFrame, years: list[int]) -> DataFrame:
+    """Payloads of the one league in ``league``, for the start ``years``.
+
+    The league is joined, not collected, so the payload scan keeps its
+    pushed-down year filter.
     """
-    league = (
-        resolve_league_targets(leagues, aliases.filter(F.col("target") == target))
-        .filter(F.col("league_id").isNotNull())
-        .select("league_id")
-    )
     chosen = payloads.filter(F.col("season_year").isin(*years))
     return chosen.join(F.broadcast(league), "league_id", "left_semi")
 

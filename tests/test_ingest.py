@@ -234,8 +234,8 @@ def test_all_sources_equal_pages_merged_after_payloads(spark, odd_dir, scratch):
     from compare import assert_same
     from pitchside.plans import ingestion
 
-    both = ingestion.ingest_all_sources(spark, odd_dir, target="accent", run_ts=T, out=f"{scratch}/both")
-    ingestion.ingest_api_payloads(spark, odd_dir, target="accent", run_ts=T, out=f"{scratch}/api")
+    both = ingestion.ingest_all_sources(spark, odd_dir, target="accent", league_id=None, run_ts=T, out=f"{scratch}/both")
+    ingestion.ingest_api_payloads(spark, odd_dir, target="accent", league_id=None, run_ts=T, out=f"{scratch}/api")
     after_api = _linked(odd_dir, f"{scratch}/after_api", f"{scratch}/api/match_log")
     chained = ingestion.ingest_schedule_pages(spark, after_api, run_ts=T, out=f"{scratch}/chained")
     assert_same(both, chained.toPandas())
@@ -247,7 +247,7 @@ def test_incremental_features_equal_a_full_rebuild(spark, odd_dir, scratch):
     from pitchside.plans import ingestion
     from pitchside.sources.tables import read_match_log
 
-    refreshed = ingestion.incremental_features_after_merge(spark, odd_dir, target="accent", run_ts=T, out=f"{scratch}/inc")
+    refreshed = ingestion.incremental_features_after_merge(spark, odd_dir, target="accent", league_id=None, run_ts=T, out=f"{scratch}/inc")
     merged = _linked(odd_dir, f"{scratch}/merged", f"{scratch}/inc/match_log")
     full = feat.feature_table(read_match_log(spark, merged))
     assert_same(refreshed, full.toPandas())
@@ -308,6 +308,6 @@ def test_extraction_run_counts_fixtures_and_keys(spark, odd_dir, scratch):
     spark.createDataFrame([(1, "cup", "champions")], schemas.LEAGUE_ALIASES).write.parquet(f"{scratch}/league_aliases.parquet")
     _payloads(spark, bodies).write.parquet(f"{scratch}/fixture_payloads.parquet")
     _log(spark, stored).write.parquet(f"{scratch}/match_log.parquet")
-    rows = ingestion.extraction_run(spark, scratch, target="cup", years=[2020], run_ts=T, out=f"{scratch}/out").collect()
+    rows = ingestion.extraction_run(spark, scratch, target="cup", league_id=None, years=[2020], run_ts=T, out=f"{scratch}/out").collect()
     counts = {r.season: (r.fixtures, r.finished, r.inserted, r.updated, r.unchanged) for r in rows}
     assert counts == {"2020-2021": (5, 4, 1, 1, 1), None: (5, 4, 1, 1, 1)}
