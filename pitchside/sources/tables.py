@@ -7,6 +7,7 @@ notion of a missing value.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,6 +110,19 @@ def read_matches_json(spark: SparkSession, path: str, multi_line: bool = False)
     return nan_to_null(reader.json(path).select(*schemas.MATCH_COLUMNS))
 
 
+def read_log_or_files(spark: SparkSession, table: str, files: str) -> DataFrame:
+    """The match log from its stored table or, if that can't be read, from files of JSON arrays.
+
+    Each file holds one array of matches. ``loaded_from`` is ``table`` or
+    ``files``; the rows are the same either way. Fails if neither can be read.
+    """
+    try:
+        spark.read.parquet(table)
+    except PySparkException:
+        return read_matches_json(spark, files, multi_line=True).withColumn("loaded_from", F.lit("files"))
+    return scan(spark, table, schemas.MATCH_LOG).withColumn("loaded_from", F.lit("table"))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """``df`` hash-partitioned by ``key`` over the cluster's cores if it has fewer partitions.
 
