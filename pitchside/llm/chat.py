@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.template import Piece, compile_template
+from pitchside.llm.words import bound_batches
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 
@@ -108,6 +109,7 @@ def format_conversations(conversations: DataFrame, template: str = CHAT, prompt:
     length is not bounded by memory. Rows come clustered by conversation and in
     order.
     """
+    bound_batches(conversations.sparkSession)
     turns = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text")
     turns = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     return turns.mapInArrow(_format(template, prompt), "conv_id long, place long, text string, learned boolean")

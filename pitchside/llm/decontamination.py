@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.components import store
-from pitchside.llm.words import PUNCTUATION, U64, gram_hashes, inside, text_chunks, word_hashes
+from pitchside.llm.words import PUNCTUATION, U64, bound_batches, gram_hashes, inside, text_chunks, word_hashes
 from pitchside.sources.tables import table_path
 
 WINDOW = 10
@@ -175,6 +175,7 @@ def find_contamination(
     matched block by block, each pass adding to the hits of the one before.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     items = benchmark.select(F.col(item_col).cast("string").alias("name"), F.col("text").alias("item")).distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("item")), F.lit(0))).first()[0]
     blocks = max(1, -(-size // block_bytes))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.page_samples import MAIN, sample_pages
-from pitchside.llm.words import text_chunks
+from pitchside.llm.words import bound_batches, text_chunks
 from pitchside.sources.tables import table_path
 
 #: Elements whose borders end a block of text.
@@ -226,6 +226,7 @@ def extract_main_text(
     struct of several columns. Other columns are not read. ``model`` defaults
     to that of the sample pages.
     """
+    bound_batches(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(model or learn_layout())
     rows = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
     schema = rows.select("id", F.lit("").alias("text")).schema

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.bitmap import bit_of, bitmap_of, is_set
 from pitchside.llm.components import connected_components, store
-from pitchside.llm.words import SPACES, U64, gram_hashes, inside, mix, text_chunks, word_hashes
+from pitchside.llm.words import SPACES, U64, bound_batches, gram_hashes, inside, mix, text_chunks, word_hashes
 from pitchside.sources.tables import table_path
 
 CHUNKS, WIDTH = 10, 4
@@ -251,6 +251,7 @@ def near_duplicates(
     """
     if percent < 80:
         raise ValueError("signatures propose all links only from a similarity of 80 percent")
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     signed = store(

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.words import text_chunks
+from pitchside.llm.words import bound_batches, text_chunks
 from pitchside.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -156,6 +156,7 @@ def pack_documents(
     kept. An empty table gives no rows. Other columns are not read.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     settings = spark.sparkContext.broadcast(load_tokenizer(tokenizer_file))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.llm.words import bound_batches
 from pitchside.sources.tables import table_path
 
 KINDS = ("email", "ip", "card", "phone")
@@ -220,6 +221,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeated rows and null ids need no care; the id may have any type. Other
     columns are not read.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     spans = "array<struct<kind:string,start:long,end:long,disguised:boolean>>"
     schema = rows.select("id", F.lit(None).cast(spans).alias("spans")).schema
@@ -242,6 +244,7 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     All other columns and null texts stay as they are.
     """
+    bound_batches(docs.sparkSession)
 
     @F.pandas_udf("string")
     def clean(texts):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.components import store
-from pitchside.llm.words import PUNCTUATION, mix, text_chunks, word_hashes
+from pitchside.llm.words import PUNCTUATION, bound_batches, mix, text_chunks, word_hashes
 from pitchside.sources.tables import table_path
 
 # A word's features are its first 6, 7 and 8 bytes, so that its inflections
@@ -146,6 +146,7 @@ def learn_toxicity(graded: DataFrame, levels: int) -> Model:
     a null text or grade teach nothing. Without any row left, every text has
     severity 0.
     """
+    bound_batches(graded.sparkSession)
     rows = graded.where(f"text IS NOT NULL AND grade BETWEEN 0 AND {levels - 1}").select("text", "grade")
     found = rows.repartition(1).mapInArrow(_fit(levels), "weights binary, thresholds binary").first()
     if found is None:
@@ -177,6 +178,7 @@ def grade_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
     0. Each row is graded by itself, so repeated rows and null ids need no
     care. Other columns are not read.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = rows.select("id", F.lit(0.0).alias("severity"), F.lit(0).cast("long").alias("grade")).schema
@@ -198,7 +200,7 @@ def grade_labelled(labelled: DataFrame) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str, fit_rows: int = FIT_ROWS) -> DataFrame:
-    """Severity, grade and verdict for every document, learned from about ``fit_rows`` random labelled ones."""
+    """Severity and grade of every document, learned from about ``fit_rows`` random labelled ones."""
     docs, labels = (spark.read.parquet(table_path(data_dir, t)) for t in ("documents", "labels"))
     share = min(1.0, fit_rows / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
