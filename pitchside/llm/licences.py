@@ -65,6 +65,7 @@ SENTENCES = {
         " hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "rights-reserved": "All rights reserved.",
 }
 
 #: Licences and the sentences that state them, in order. Earlier rules go first and use up their sentences.
@@ -85,10 +86,11 @@ RULES = (
     ("CC-BY-4.0", ("cc-by-work",)),
     ("ISC", ("isc-grant",)),
     ("MPL-2.0", ("mpl-terms",)),
+    ("LicenseRef-all-rights-reserved", ("rights-reserved",)),
 )
 
 # Every known sentence has one of these, so texts without them need no splitting.
-HINTS = "(?i)licen[sc]e|redistribut|permission"
+HINTS = "(?i)licen[sc]e|redistribut|permission|reserved"
 
 # The "v." of a version number ends no sentence.
 SENTENCE_END = r"(?<! v)[.!?;:]\s+|\n\s*\n"
@@ -120,7 +122,11 @@ def sentence_ids(text: Column) -> Column:
 
 
 def matched_licences(ids: Column) -> Column:
-    """The licences whose rules the identifier sequence meets, each once, in the order of the rules."""
+    """The licences whose rules the identifier sequence meets, each once, in the order of the rules.
+
+    Notices of many licences open with a reservation of all rights. One right
+    before a licence's sentences is part of them and states nothing of its own.
+    """
     rules = F.array(
         *(F.struct(F.lit(name).alias("name"), F.lit(f" {'  '.join(rule)} ").alias("rule")) for name, rule in RULES)
     )
@@ -131,8 +137,9 @@ def matched_licences(ids: Column) -> Column:
 
     def apply(state: Column, rule: Column) -> Column:
         met = F.contains(state["rest"], rule["rule"])
+        rest = F.replace(state["rest"], F.concat(F.lit(" rights-reserved "), rule["rule"]), F.lit("|"))
         return F.struct(
-            F.replace(state["rest"], rule["rule"], F.lit("|")).alias("rest"),
+            F.replace(rest, rule["rule"], F.lit("|")).alias("rest"),
             F.when(met, F.array_append(state["found"], rule["name"])).otherwise(state["found"]).alias("found"),
         )
 

@@ -29,3 +29,15 @@ def test_wrapped_repeated_and_missing_sentences(spark):
     assert got[1] == (["mit-notice", "mit-grant"], [])
     assert got[2] == (["mit-named", "cc-by-nc-named", "mit-named"], ["MIT", "CC-BY-NC-4.0"])
     assert got[3:] == [([], [])] * 3
+
+
+def test_reserved_rights_alone_and_before_a_licence(spark):
+    bsd = " ".join(SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary"))
+    texts = [
+        "Some text.\n\nCopyright (c) Me. All rights reserved.", f"Copyright (c) Me\nAll rights reserved.\n\n{bsd}",
+        "Released under the MIT License. More text. All rights\nreserved.", "A table was reserved.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in find_licences(docs).collect()}
+    reserved = "LicenseRef-all-rights-reserved"
+    assert got == {0: [reserved], 1: ["BSD-2-Clause"], 2: ["MIT", reserved], 3: []}
