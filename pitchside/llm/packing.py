@@ -12,6 +12,8 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pitchside.llm.words import bound_batches, text_chunks
 from pitchside.sources.tables import table_path
@@ -50,16 +53,37 @@ def load_tokenizer(path: str) -> dict:
     return {"name": "bpe", "pat_str": SPLIT, "mergeable_ranks": ranks, "special_tokens": special}
 
 
-def _pieces(settings, tokens: int, with_ids: bool) -> Callable:
+def encoder(settings: dict, spec: str) -> Callable[[str], np.ndarray]:
+    """The token ids of a text, by ``load_tokenizer``'s settings and the text of the tokenizer's file.
+
+    ``tiktoken`` is many times faster but can't split runs of about a million
+    white-space characters. Texts with one are encoded by ``tokenizers``,
+    which gives the same ids.
+    """
+    encoding = tiktoken.Encoding(**settings)
+
+    @lru_cache(maxsize=1)
+    def tokenizer() -> Tokenizer:
+        return Tokenizer.from_str(spec)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
+def _pieces(shared, tokens: int, with_ids: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding(**settings.value)
+        encode = encoder(*shared.value)
         for batch in batches:
             for first, end in text_chunks(batch["text"]):
                 part = batch.slice(first, end - first)
                 rows, starts, lengths, sums, totals, ids = [], [], [], [], [], []
                 for row, text in enumerate(part["text"].to_pylist()):
-                    own = encoding.encode_to_numpy(text or "", allowed_special="all")
-                    own = np.append(own, END_OF_DOCUMENT).astype("<u4")
+                    own = np.append(encode(text or ""), END_OF_DOCUMENT).astype("<u4")
                     for start in range(0, len(own), tokens):
                         piece = own[start : start + tokens]
                         rows.append(row)
@@ -157,11 +181,12 @@ def pack_documents(
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    settings = spark.sparkContext.broadcast(load_tokenizer(tokenizer_file))
+    spec = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast((load_tokenizer(tokenizer_file), spec))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"
     schema += ", ids array<int>" if with_ids else ""
-    pieces = texts.mapInArrow(_pieces(settings, tokens, with_ids), schema)
+    pieces = texts.mapInArrow(_pieces(shared, tokens, with_ids), schema)
     groups = max(1, docs.count() // group_pieces)
     dealt = F.xxhash64("id", "start", "ids_crc32")
     grouped = pieces.repartition(groups, dealt).sortWithinPartitions(dealt, "id", "start", "ids_crc32")

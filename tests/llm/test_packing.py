@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pitchside.llm.packing import first_fit_decreasing, pack_documents
+from pitchside.llm.packing import encoder, first_fit_decreasing, load_tokenizer, pack_documents
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -49,6 +49,14 @@ def test_pieces_restore_every_document(spark):
     assert whole and all(ids in expected for ids in whole)
 
 
+@pytest.mark.skipif(not os.path.exists(FILE), reason="needs the tokenizer files in TOKENIZER_DIR")
+def test_very_long_white_space():
+    text = "a" + " \n" * 600_000 + "b <|endoftext|>"
+    with open(FILE, encoding="utf-8") as file:
+        encode = encoder(load_tokenizer(FILE), file.read())
+    assert encode(text).tolist() == Tokenizer.from_file(FILE).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.skipif(not os.path.exists(FILE), reason="needs the tokenizer files in TOKENIZER_DIR")
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE).collect() == []
