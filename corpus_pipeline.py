@@ -27,8 +27,14 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of no language: without text or without a letter."""
-    found = identify_language(_rows(docs), corpus_profiles(docs), "row")
+    """Drop documents of no language: without text or without a letter.
+
+    Where no document teaches a language, none can be told, and all texts with a letter stay.
+    """
+    profiles = corpus_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(_rows(docs), profiles, "row")
     return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 

@@ -39,3 +39,10 @@ def test_empty_corpus(spark, tiny_dir):
     for name, stage in corpus_pipeline.STAGES:
         docs = store(stage(spark, docs, tiny_dir), name)
         assert docs.count() == 0
+
+
+def test_documents_without_language_labels_stay(spark, scratch):
+    rows = [(1, "plain words", None), (2, "Привет", None), (3, "12 ?!", None), (4, None, None), (None, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert kept.columns == docs.columns and [r.text for r in kept.collect()] == ["plain words", "Привет", "x"]
