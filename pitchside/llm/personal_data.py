@@ -90,10 +90,11 @@ class Aligned(NamedTuple):
         return cls(text, places, places + 1)
 
     def rewrite(self, pattern: re.Pattern, replacement: Callable[[re.Match], str]) -> Aligned:
-        """Replace every match; the new characters stand for all of the match."""
+        """Replace every match that changes; the new characters stand for all of the match."""
         texts, starts, ends, done = [], [], [], 0
         for m in pattern.finditer(self.text):
-            new = replacement(m)
+            if (new := replacement(m)) == m[0]:
+                continue
             a, b = m.span()
             texts += [self.text[done:a], new]
             starts += [self.starts[done:a], np.full(len(new), self.starts[a], np.int32)]
@@ -137,19 +138,39 @@ DOT = "dot|punkt|point|punto"
 _WIDE = "！-～"
 _STRANGE = re.compile(f"[{''.join(LOOKALIKES)}{INVISIBLE}{_WIDE}]")
 _DIGIT = "|".join(sorted(DIGITS, key=len, reverse=True))
+_OPEN, _CLOSE = r"[ ]*[\[({<][ ]*", r"[ ]*[\])}>][ ]*"
+_MARKED = re.compile(rf"{_OPEN}(?:({AT}|@)|{DOT}|\.){_CLOSE}", re.IGNORECASE)
+_HIDDEN_DOT = rf"(?: +(?:{DOT}) +|{_OPEN}(?:{DOT}|\.){_CLOSE})"
+_ANY_DOT = rf"(?:\.|{_HIDDEN_DOT})"
+# An IP address: each part a numeral or up to three spelled digits.
+_PART = rf"(?:[0-9]{{1,3}}|(?:{_DIGIT})(?:[ ,-]+(?:{_DIGIT})(?!\w)){{0,2}})(?!\w)"
+_SPELLED_IP = re.compile(rf"(?<![\w.]){_PART}(?:{_ANY_DOT}{_PART}){{3}}", re.IGNORECASE)
 # At least seven spelled digits, as in a phone number; fewer are ordinary prose. "dot" may stand between them.
 _SPELLED = re.compile(
     rf"(?<!\w)(?:plus[ -]+)?(?:{_DIGIT})(?:[ ,-]+(?:(?:{DOT})[ ,-]+)?(?:{_DIGIT})(?!\w)){{6,}}", re.IGNORECASE
 )
+# Fewer count in a row with numerals: "plus 49 one five one 234567".
+_NUMBER = rf"(?:[0-9]++|{_DIGIT})(?!\w)"
+_MIXED = re.compile(
+    rf"(?<!\w)(?:plus[ -]+{_NUMBER}|{_NUMBER}(?=[ ().-]{{1,3}}{_NUMBER}))(?:[ ().-]{{1,3}}{_NUMBER})*", re.IGNORECASE
+)
+# Both begin with fixed characters and read lower-case text, which makes them quick to search.
+_COUNTED = re.compile(rf"(?:plus|{_DIGIT})[ ,().-]+(?:[0-9]|{_DIGIT}|{DOT})")
+_COUNTED_ON = re.compile(rf"[0-9][ ().-]{{1,3}}(?:{_DIGIT})")
 _WORD = re.compile(r"\w+")
-_OPEN, _CLOSE = r"[ ]*[\[({<][ ]*", r"[ ]*[\])}>][ ]*"
-_MARKED = re.compile(rf"{_OPEN}(?:({AT}|@)|{DOT}|\.){_CLOSE}", re.IGNORECASE)
-# Bare words count only together: "name at host dot com".
+_SIGN = re.compile(r"(plus)[ -]+|[^\W\d]+", re.IGNORECASE)
+# A name, "@" or a word for it, and a host, whose dots may be disguised.
+_NAME, _LABEL = "[A-Za-z0-9._%+-]++", "[A-Za-z0-9-]++"
 _SAID = re.compile(
-    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+ +(?:{AT}) +[A-Za-z0-9-]+(?: +(?:{DOT}) +[A-Za-z0-9-]+)+", re.IGNORECASE
+    rf"(?<![A-Za-z0-9._%+-])({_NAME}(?: +(?:{DOT}) +{_NAME}){{0,3}})(?:(@|{_OPEN}(?:{AT}|@){_CLOSE})| +(?:{AT}|@) +)"
+    rf"({_LABEL}(?:{_ANY_DOT}{_LABEL})++)(?=( +(?:{DOT})\b)?)",
+    re.IGNORECASE,
+)
+_DOTS = re.compile(_HIDDEN_DOT, re.IGNORECASE)
+_FULL_NAME = re.compile(r"[a-z]{2,}[._][a-z]{2,}[0-9]*", re.IGNORECASE)
+_HINT = re.compile(
+    rf"[\[({{<] *(?:{AT}|{DOT}|[@.]) *[\])}}>]| (?:{DOT}) |[._][a-z]{{2,}}[0-9]* +(?:{AT}|@) ", re.IGNORECASE
 )
-_SAID_MARK = re.compile(rf" +(?:({AT})|{DOT}) +", re.IGNORECASE)
-_HINT = re.compile(rf"[\[({{<] *(?:{AT}|{DOT}|[@.]) *[\])}}>]| (?:{DOT}) ", re.IGNORECASE)
 
 
 def _plain(m: re.Match) -> str:
@@ -168,33 +189,63 @@ def _mark(m: re.Match) -> str:
     return "@" if m[1] else "."
 
 
+def _address(m: re.Match) -> str:
+    parts = re.split(_ANY_DOT, m[0], flags=re.IGNORECASE)
+    return ".".join("".join(DIGITS.get(w.lower(), w) for w in _WORD.findall(part)) for part in parts)
+
+
+def _mixed(m: re.Match) -> str:
+    return _SIGN.sub(lambda word: "+" if word[1] else DIGITS[word[0].lower()], m[0])
+
+
 def _said(m: re.Match) -> str:
-    return _SAID_MARK.sub(_mark, m[0])
+    """The address, or the text as it is where it reads like prose: "look at example.com"."""
+    name, marked, host, more = m.groups()
+    first = _DOTS.search(host)
+    if marked:
+        meant = first or marked != "@"
+    elif first:
+        meant = not more or "." not in host[: first.start()]
+    else:
+        meant = _FULL_NAME.fullmatch(name)
+    return f"{_DOTS.sub('.', name)}@{_DOTS.sub('.', host)}" if meant else m[0]
 
 
 def normalise(text: str) -> Aligned | None:
     """``text`` with its disguises undone, or None if it has none."""
     strange = not text.isascii() and _STRANGE.search(text)
-    spelled = _SPELLED.search(text)
+    lower = text.lower()
+    spelled = _COUNTED.search(lower) or _COUNTED_ON.search(lower)
     if not (strange or spelled or _HINT.search(text)):
         return None
     copy = Aligned.of(text)
-    for pattern, replacement in ((_STRANGE, _plain), (_SPELLED, _digits), (_MARKED, _mark), (_SAID, _said)):
+    steps = (_STRANGE, _plain), (_SPELLED_IP, _address), (_SPELLED, _digits), (_MIXED, _mixed), (_SAID, _said), (_MARKED, _mark)
+    for pattern, replacement in steps:
         copy = copy.rewrite(pattern, replacement)
     return copy
 
 
+def _same(text: str, plain: Span, start: int, end: int) -> bool:
+    """Whether a span adds nothing to ``plain``, or only a digit's word beside it."""
+    if plain.start <= start and end <= plain.end:
+        return True
+    if not start <= plain.start <= plain.end <= end:
+        return False
+    return (text[start : plain.start] + text[plain.end : end]).strip(" ().-").lower() in DIGITS
+
+
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Identifiers in the text as it is, and those that only its normalised copy shows.
 
-    Of the second kind, a span inside one of the first kind is left out.
+    Of the second kind, a span inside one of the first kind is left out, and
+    so is one that only adds a digit's word: "+49 151 2345678 one day".
     """
     plain = detect(text)
     copy = normalise(text)
     hidden = set()
     for start, kind, end in detect(copy.text) if copy else ():
         a, b = int(copy.starts[start]), int(copy.ends[end - 1])
-        if not any(x.kind == kind and x.start <= a and b <= x.end for x in plain):
+        if not any(x.kind == kind and _same(text, x, a, b) for x in plain):
             hidden.add(Span(a, kind, b))
     return plain, sorted(hidden)
 

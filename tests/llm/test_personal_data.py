@@ -47,6 +47,17 @@ def test_detectors_equal_their_patterns(text):
         ("card ４１１１ １１１１ １１１１ １１１１.", "card", "４１１１ １１１１ １１１１ １１１１"),
         ("at one nine two dot one six eight dot one dot one two", "ip", "one nine two dot one six eight dot one dot one two"),
         ("call plus four nine one five one two three four five six", "phone", "plus four nine one five one two three four five six"),
+        ("so jane (at) example dot com, yes", "email", "jane (at) example dot com"),
+        ("so jane@example dot com, yes", "email", "jane@example dot com"),
+        ("so jane at example (dot) com, yes", "email", "jane at example (dot) com"),
+        ("so jane at mail.example dot com, yes", "email", "jane at mail.example dot com"),
+        ("so jane.doe at example.com, yes", "email", "jane.doe at example.com"),
+        ("so jane dot doe at example dot com, yes", "email", "jane dot doe at example dot com"),
+        ("at one two seven dot zero dot zero dot one, yes", "ip", "one two seven dot zero dot zero dot one"),
+        ("at 192 dot one six eight dot 1 dot 12, yes", "ip", "192 dot one six eight dot 1 dot 12"),
+        ("call +49 one five one 2345 six seven, yes", "phone", "+49 one five one 2345 six seven"),
+        ("call plus 49 151 234567, yes", "phone", "plus 49 151 234567"),
+        ("card 4111 1111 one one one one 1111, yes", "card", "4111 1111 one one one one 1111"),
     ],
 )
 def test_disguised_identifiers_are_found_at_their_place(text, kind, found):
@@ -56,14 +67,18 @@ def test_disguised_identifiers_are_found_at_their_place(text, kind, found):
 
 @pytest.mark.parametrize(
     "text",
-    ["Look at example.com dot by dot.", "One, two, three at most.", "Meet at noon (at the dot).", "Привет всем", "a (at) b"],
+    ["Look at example.com dot by dot.", "One, two, three at most.", "Meet at noon (at the dot).", "Привет всем", "a (at) b", "Look at example.com.", "Two 2024 one 5."],
 )
 def test_ordinary_prose_is_left_alone(text):
     assert find_spans(text) == ([], [])
 
 
+def test_a_word_beside_a_number_is_not_part_of_it():
+    assert find_spans("+49 151 2345678 one day")[1] == []
+
+
 def test_long_runs_take_linear_time():
-    for text in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "a@" * 100_000, "+1" * 100_000, "one two " * 40_000):
+    for text in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "a@" * 100_000, "+1" * 100_000, "one two " * 40_000, "one 2 " * 50_000, "a dot " * 50_000, "one dot " * 40_000, "1 dot a at " * 30_000):
         find_spans(text)
 
 
