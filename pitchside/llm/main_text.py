@@ -29,10 +29,10 @@ BLOCKS = frozenset(
     " figure footer form h1 h2 h3 h4 h5 h6 header hr html label legend li main menu nav ol option p pre section"
     " select summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements without content.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without text of their own. All that ``head`` may hold is hidden or void, and its end tag may be left out.
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Elements whose content is never page text.
-HIDDEN = frozenset("head iframe noscript object script style svg template textarea title".split())
+HIDDEN = frozenset("iframe noscript object script style svg template textarea title".split())
 #: Elements that end an open one of the same group when they begin.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}}
 SIBLINGS |= {"th": SIBLINGS["td"], "option": {"option"}}
@@ -107,6 +107,8 @@ def read_blocks(html: str) -> list[Block]:
             held.append(" ")
         if m[1]:
             close({tag}, frozenset())
+        elif tag == "svg" and m[3].endswith("/"):
+            continue  # of the hidden elements, only this one may be closed by its own tag
         elif tag in HIDDEN:
             hidden = re.compile(f"</{tag}\\b[^>]*>", re.IGNORECASE).search(html, done)
             done = hidden.end() if hidden else len(html)

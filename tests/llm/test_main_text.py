@@ -40,6 +40,15 @@ def test_blocks_of_malformed_pages():
         read_blocks(text)
 
 
+def test_hidden_elements_without_an_end_tag():
+    head = '<html><head class="menu"><meta charset="utf-8"><title>T</title><script>"<body>"</script>'
+    for body in ("<body><p>a</p>", "<p>a</p>"):
+        assert read_blocks(head + body) == read_blocks(f"{head}</head>{body}")
+        assert [b.text for b in read_blocks(head + body)] == ["a"]
+    page = '<p>a<svg/>b<svg class="x" />c<svg><text>hidden</text></svg>d'
+    assert [b.text for b in read_blocks(page)] == ["abcd"]
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     draw = np.random.default_rng(0)
     for _ in range(50):
