@@ -36,18 +36,26 @@ GROUP_PIECES = 5_000
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+def byte_of_character() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary.
+
+    A byte is written as itself where it is printable, else as the next free
+    character from U+0100.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
+
+
 def load_tokenizer(path: str) -> dict:
     """Settings of a byte-level BPE tokenizer from its JSON file, for ``tiktoken.Encoding``.
 
     The vocabulary's ids must be in merge order, as they are where merges
-    are learned one after another. The file writes each byte as a printable
-    character: itself where it is one, else the next free one from U+0100.
+    are learned one after another.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    byte = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
+    byte = byte_of_character()
     special = {x["content"]: x["id"] for x in spec["added_tokens"]}
     ranks = {bytes(byte[c] for c in t): k for t, k in spec["model"]["vocab"].items() if t not in special}
     return {"name": "bpe", "pat_str": SPLIT, "mergeable_ranks": ranks, "special_tokens": special}
