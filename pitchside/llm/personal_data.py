@@ -11,6 +11,7 @@ the copy is reported at its place in the source.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -89,10 +90,17 @@ class Aligned(NamedTuple):
         places = np.arange(len(text), dtype=np.int32)
         return cls(text, places, places + 1)
 
-    def rewrite(self, pattern: re.Pattern, replacement: Callable[[re.Match], str]) -> Aligned:
-        """Replace every match that changes; the new characters stand for all of the match."""
+    def rewrite(self, pattern: re.Pattern, replacement: Callable[[re.Match], str], part: re.Pattern | None = None) -> Aligned:
+        """Replace every match that changes; the new characters stand for all of the match.
+
+        With ``part``, the matches of that pattern within each match are
+        replaced instead, so that every other character keeps its own place.
+        """
         texts, starts, ends, done = [], [], [], 0
-        for m in pattern.finditer(self.text):
+        matches = pattern.finditer(self.text)
+        if part:
+            matches = (inner for m in matches for inner in part.finditer(self.text, *m.span()))
+        for m in matches:
             if (new := replacement(m)) == m[0]:
                 continue
             a, b = m.span()
@@ -139,7 +147,8 @@ _WIDE = "！-～"
 _STRANGE = re.compile(f"[{''.join(LOOKALIKES)}{INVISIBLE}{_WIDE}]")
 _DIGIT = "|".join(sorted(DIGITS, key=len, reverse=True))
 _OPEN, _CLOSE = r"[ ]*[\[({<][ ]*", r"[ ]*[\])}>][ ]*"
-_MARKED = re.compile(rf"{_OPEN}(?:({AT}|@)|{DOT}|\.){_CLOSE}", re.IGNORECASE)
+# A match can't begin inside a run of spaces: the run's first space would have matched too.
+_MARKED = re.compile(rf"(?<! ){_OPEN}(?:({AT}|@)|{DOT}|\.){_CLOSE}", re.IGNORECASE)
 _HIDDEN_DOT = rf"(?: +(?:{DOT}) +|{_OPEN}(?:{DOT}|\.){_CLOSE})"
 _ANY_DOT = rf"(?:\.|{_HIDDEN_DOT})"
 # An IP address: each part a numeral or up to three spelled digits.
@@ -158,7 +167,11 @@ _MIXED = re.compile(
 _COUNTED = re.compile(rf"(?:plus|{_DIGIT})[ ,().-]+(?:[0-9]|{_DIGIT}|{DOT})")
 _COUNTED_ON = re.compile(rf"[0-9][ ().-]{{1,3}}(?:{_DIGIT})")
 _WORD = re.compile(r"\w+")
+# What is rewritten within such numbers: a plus and the spaces after it, a word.
 _SIGN = re.compile(r"(plus)[ -]+|[^\W\d]+", re.IGNORECASE)
+# Within spelled ones also what stands between the digits: a dot in any form, or nothing that counts.
+_SPELLED_PART = re.compile(r"(plus)[ -]+|[^\W\d]+|[ ,-]+", re.IGNORECASE)
+_ADDRESS_PART = re.compile(rf"()(?:{_HIDDEN_DOT}|\.)|[^\W\d]+|[ ,-]+", re.IGNORECASE)
 # A name, "@" or a word for it, and a host, whose dots may be disguised.
 _NAME, _LABEL = "[A-Za-z0-9._%+-]++", "[A-Za-z0-9-]++"
 _SAID = re.compile(
@@ -180,22 +193,20 @@ def _plain(m: re.Match) -> str:
     return LOOKALIKES.get(char) or chr(ord(char) - 0xFEE0)
 
 
-def _digits(m: re.Match) -> str:
-    words = (w.lower() for w in _WORD.findall(m[0]))
-    return "".join("+" if w == "plus" else DIGITS.get(w, ".") for w in words)
-
-
-def _mark(m: re.Match) -> str:
-    return "@" if m[1] else "."
+def _digit(m: re.Match) -> str:
+    """A part of a spelled number as it is written in figures."""
+    if m[1]:
+        return "+"
+    word = m[0].strip(" ,-").lower()
+    return DIGITS.get(word, ".") if word else ""
 
 
 def _address(m: re.Match) -> str:
-    parts = re.split(_ANY_DOT, m[0], flags=re.IGNORECASE)
-    return ".".join("".join(DIGITS.get(w.lower(), w) for w in _WORD.findall(part)) for part in parts)
+    return DIGITS.get(m[0].lower(), "") if m[1] is None else "."
 
 
-def _mixed(m: re.Match) -> str:
-    return _SIGN.sub(lambda word: "+" if word[1] else DIGITS[word[0].lower()], m[0])
+def _mark(m: re.Match) -> str:
+    return "@" if m[1] else "."
 
 
 def _said(m: re.Match) -> str:
@@ -219,9 +230,16 @@ def normalise(text: str) -> Aligned | None:
     if not (strange or spelled or _HINT.search(text)):
         return None
     copy = Aligned.of(text)
-    steps = (_STRANGE, _plain), (_SPELLED_IP, _address), (_SPELLED, _digits), (_MIXED, _mixed), (_SAID, _said), (_MARKED, _mark)
-    for pattern, replacement in steps:
-        copy = copy.rewrite(pattern, replacement)
+    steps = (
+        (_STRANGE, _plain),
+        (_SPELLED_IP, _address, _ADDRESS_PART),
+        (_SPELLED, _digit, _SPELLED_PART),
+        (_MIXED, _digit, _SIGN),
+        (_SAID, _said),
+        (_MARKED, _mark),
+    )
+    for step in steps:
+        copy = copy.rewrite(*step)
     return copy
 
 
@@ -242,10 +260,15 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """
     plain = detect(text)
     copy = normalise(text)
+    if not copy:
+        return plain, []
+    own = [[x for x in plain if x.kind == kind] for kind in range(len(KINDS))]
     hidden = set()
-    for start, kind, end in detect(copy.text) if copy else ():
+    for start, kind, end in detect(copy.text):
         a, b = int(copy.starts[start]), int(copy.ends[end - 1])
-        if not any(x.kind == kind and _same(text, x, a, b) for x in plain):
+        # Spans of one kind don't overlap, so only the two around the place can be the same.
+        near = bisect_right(own[kind], a, key=lambda x: x.start)
+        if not any(_same(text, x, a, b) for x in own[kind][max(0, near - 1) : near + 1]):
             hidden.add(Span(a, kind, b))
     return plain, sorted(hidden)
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchside.llm.personal_data import KINDS, detect, find_personal_data, find_spans, redact_personal_data
+from pitchside.llm.personal_data import KINDS, detect, find_personal_data, find_spans, redact_personal_data, redacted
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -73,6 +74,23 @@ def test_ordinary_prose_is_left_alone(text):
     assert find_spans(text) == ([], [])
 
 
+def test_other_numbers_beside_a_spelled_digit_keep_their_place():
+    text = "Rows 1 2 3 4 5 10.0.0.1 7 8 9 two more"
+    assert find_spans(text) == ([(15, 1, 23)], [])
+    assert redacted(text) == "Rows 1 2 3 4 5 <IP> 7 8 9 two more"
+    assert redacted("ids 7 one two 10 dot 0 dot 0 dot 1 and 8 nine") == "ids 7 one two <IP> and 8 nine"
+
+
+def test_hard_long_texts_finish():
+    start = time.process_time()
+    addresses = " ".join(f"10.{k % 250}.{k % 99}.{k % 7}" for k in range(10_000))
+    plain, hidden = find_spans(addresses + " one two")
+    assert (len(plain), hidden) == (10_000, [])
+    name = "jane (at) example dot com"
+    assert redacted(name + " " * 1_000_000 + name) == "<EMAIL>" + " " * 1_000_000 + "<EMAIL>"
+    assert time.process_time() - start < 10
+
+
 def test_a_word_beside_a_number_is_not_part_of_it():
     assert find_spans("+49 151 2345678 one day")[1] == []
 
