@@ -63,6 +63,7 @@ def read_blocks(html: str) -> list[Block]:
     linked = 0
     where = frozenset()
     stack = [_Element("", frozenset())]
+    places: dict[str, list[int]] = {}  # of the open elements in the stack, by tag
 
     def end_block() -> None:
         nonlocal linked
@@ -87,12 +88,11 @@ def read_blocks(html: str) -> list[Block]:
 
     def close(tags: set[str], within: frozenset[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` lies around the place first."""
-        for k in range(len(stack) - 1, 0, -1):
-            if stack[k].tag in tags:
-                del stack[k:]
-                return
-            if stack[k].tag in within:
-                return
+        place = max((places[tag][-1] for tag in tags if places.get(tag)), default=0)
+        if place and not any(places[tag][-1] > place for tag in within if places.get(tag)):
+            for element in stack[place:]:
+                places[element.tag].pop()
+            del stack[place:]
 
     done, last = 0, html.rfind(">") + 1  # no tag ends later
     while m := _TAG.search(html, done, last):
@@ -120,6 +120,7 @@ def read_blocks(html: str) -> list[Block]:
             words = {w for name in _NAMED.findall(m[3] or "") for w in _WORD.findall(name.lower())}
             own = {f"in {tag}", *(f"named {w}" for w in words)} if tag in BLOCKS else words and {f"named {w}" for w in words}
             above = stack[-1].features
+            places.setdefault(tag, []).append(len(stack))
             stack.append(_Element(tag, above if not own or own <= above else above | own))
     add(html[done:])
     end_block()

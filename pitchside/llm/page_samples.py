@@ -21,6 +21,8 @@ AROUND = (
     '<div class="banner promo sponsored sponsor"><p>Sponsored: try our partner\'s new phone for a month.</p></div>',
     "<aside><h3>Popular</h3><p>What our readers liked best this week.</p></aside>",
     '<div class="sidebar side widget"><h3>Latest</h3><ul><li><a href="/1">One</a></li><li>Two</li></ul></div>',
+    '<div class="sidebar"><p>Two more things that you may want to know.</p></div>',
+    '<div class="menu"><p>All that we have, from A to Z.</p></div>',
     '<div class="cookie-notice consent">We use cookies to improve your visit. Read how in our policy.</div>',
     '<div class="notice alert popup modal disclaimer"><p>This site will be closed for repairs on Sunday.</p></div>',
     '<div id="newsletter" class="subscribe signup"><p>Get our best stories by mail every morning.</p></div>',
@@ -54,6 +56,10 @@ HOLDERS = (
     '<section class="story body"><div class="text">{}</div></section>',
     '<div class="article article-body">{}</div>',
     '<article><div class="post-content">{}</div></article>',
+    "<div>{}</div>",
+    '<div id="wrap">{}</div>',
+    '<div class="page"><div class="inner">{}</div></div>',
+    "{}",
 )
 #: Articles, from a few words to several kinds of blocks.
 ARTICLES = (

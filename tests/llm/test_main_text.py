@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -33,6 +34,19 @@ def test_other_layouts_than_the_samples(model):
     assert main_text(page, model) == "T\nSome text.\na\nb"
 
 
+@pytest.mark.parametrize("holder", ["<div id='wrap'>{}</div>", "<div>{}</div>", "<body>{}", "<div class='zq7'><div>{}</div></div>"])
+def test_articles_in_plain_or_unknown_elements(model, holder):
+    article = "<h1>On tides</h1><p>The sea rises twice a day.</p><p>The moon draws it, and the sun helps.</p>"
+    page = "<nav><a href='/'>Home</a></nav>" + holder.format(article) + "<footer><p>All rights reserved by the editors.</p></footer>"
+    assert main_text(page, model) == "On tides\nThe sea rises twice a day.\nThe moon draws it, and the sun helps."
+
+
+def test_many_unmatched_end_tags_finish():
+    start = time.process_time()
+    assert [b.text for b in read_blocks("<b>" * 100_000 + "x" + "</i>" * 100_000 + "<p>y")] == ["x", "y"]
+    assert time.process_time() - start < 5
+
+
 def test_blocks_of_malformed_pages():
     assert [b.text for b in read_blocks("a<p>b<p>c<div>d</p>e</div>f<td>g<br>h")] == ["a", "b", "c", "d", "e", "f", "g h"]
     assert read_blocks("") == [] and read_blocks("<script>never closed <p>x") == []
