@@ -82,6 +82,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def sample_limit(rows: int, wanted: int) -> int:
+    """The bound below which a 62-bit hash keeps about ``wanted`` of ``rows`` rows, or all if there are fewer."""
+    return min(1 << 62, (wanted << 62) // rows)
+
+
 def learn_profiles(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> dict[str, list[int]]:
     """The profile of every language in ``labelled(lang, text)``.
 
@@ -95,8 +100,8 @@ def learn_profiles(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> dict[str, l
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not sizes:
         return {}
-    limits = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, int(fit_rows / n * (1 << 20)))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(limits, F.col("lang")))
+    limits = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, sample_limit(n, fit_rows))))
+    chosen = rows.where(F.shiftrightunsigned(F.xxhash64("text"), 2) < F.element_at(limits, F.col("lang")))
     counts = chosen.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))

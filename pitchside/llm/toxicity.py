@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.components import store
-from pitchside.llm.words import PUNCTUATION, bound_batches, mix, text_chunks, word_hashes
+from pitchside.llm.words import PUNCTUATION, bound_batches, mix, text_bytes, text_chunks, word_hashes
 from pitchside.sources.tables import table_path
 
 # A word's features are its first 6, 7 and 8 bytes, so that its inflections
-# share most of them. They are hashed, and only those most related to the
-# grades get a weight.
-STEMS = (6, 7, 8)
+# share most of them, and the whole word. Scripts written without spaces have
+# pairs of neighbouring characters besides. Features are hashed, and only those
+# most related to the grades get a weight.
+STEMS = (6, 7, 8, None)
 FEATURE_BITS = 18
 FEATURES_USED = 1000
 
@@ -65,11 +66,29 @@ class Features(NamedTuple):
         return Features(self.rows[own], self.features[own], self.n)
 
 
+def character_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every two neighbouring characters of three or more UTF-8 bytes.
+
+    Those are the scripts of East and South Asia, of which several have no spaces.
+    """
+    data, at = text_bytes(texts)
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    code = np.zeros(len(first), np.uint64)
+    for k in range(4):
+        byte = data[np.minimum(first + k, len(data) - 1)]
+        code = code << np.uint64(8) | np.where((k == 0) | ((byte & 0xC0) == 0x80), byte, 0).astype(np.uint64)
+    row = np.searchsorted(at, first, side="right") - 1
+    wide = data[first] >= 0xE0
+    both = np.flatnonzero(wide[1:] & wide[:-1] & (row[1:] == row[:-1]))
+    return row[both], mix(mix(code[both]) + code[both + 1])
+
+
 def stem_features(texts: pa.Array) -> Features:
-    pairs = []
+    row, pair = character_pairs(texts)
+    pairs = [row << FEATURE_BITS | (pair & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64)]
     for size in STEMS:
         words, at = word_hashes(texts, PUNCTUATION, size)
-        feature = mix(words + np.uint64(size)) & np.uint64((1 << FEATURE_BITS) - 1)
+        feature = mix(words + np.uint64(size or 0)) & np.uint64((1 << FEATURE_BITS) - 1)
         pairs.append(np.repeat(np.arange(len(texts)), np.diff(at)) << FEATURE_BITS | feature.astype(np.int64))
     found = np.unique(np.concatenate(pairs))
     return Features((found >> FEATURE_BITS).astype(np.int32), (found & ((1 << FEATURE_BITS) - 1)).astype(np.int32), len(texts))

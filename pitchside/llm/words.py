@@ -47,7 +47,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of ``texts`` that each hold about ``max_bytes`` bytes or one longer text."""
-    sizes = np.diff(_parts(texts)[1])
+    sizes = np.diff(text_bytes(texts)[1])
     start, size = 0, 0
     for row, n in enumerate(sizes):
         if size and size + n > max_bytes:
@@ -58,7 +58,7 @@ def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple
         yield start, len(sizes)
 
 
-def _parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offset of each text in them; null is empty."""
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
@@ -99,7 +99,7 @@ def word_hashes(texts: pa.Array, separators: np.ndarray, head: int | None = None
     count as lower case. A null text has no words. With ``head``, only that
     many first bytes of each word count.
     """
-    data, at = _parts(texts)
+    data, at = text_bytes(texts)
     word = ~separators[data]
     first = word.copy()
     first[1:] &= ~word[:-1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from pitchside.llm.language import corpus_profiles, document_languages, identify_language
+from pitchside.llm.language import corpus_profiles, document_languages, identify_language, sample_limit
 from pitchside.llm.toxicity import document_toxicity, exceedance, fit_ordinal, grade_toxicity, learn_toxicity, stem_features
 
 
@@ -25,6 +25,20 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in identify_language(odd, corpus_profiles(docs.where("false"))).collect()} == {"und"}
 
 
+def test_every_language_is_sampled_at_any_size():
+    assert sample_limit(5, 2_000) == sample_limit(2_000, 2_000) == 1 << 62
+    assert sample_limit(10_000_000_000, 2_000) * 10_000_000_000 >> 62 in (1_999, 2_000)
+
+
+def test_whole_words_and_scripts_without_spaces_count():
+    # Made-up texts that differ only late in a word.
+    pairs = [("今天天气很好我们", "今天天气很好他们"), ("internationalisation", "internationalisations"), ("ประเทศไทย", "ประเทศไทร")]
+    for texts in pairs:
+        found = stem_features(pa.array([*texts, None, ""]))
+        own = [set(found.features[found.rows == k].tolist()) for k in range(4)]
+        assert own[0] != own[1] and own[0] & own[1] and not own[2] | own[3]
+
+
 def test_toxic_documents_are_graded_apart(spark, small_dir):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{small_dir}/labels.parquet").collect()}
     found = document_toxicity(spark, small_dir).collect()
