@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.bitmap import bit_of, bitmap_of, is_set
+from pitchside.llm.cells import CELL, cell_links, edge_batch, in_blocks, spanning_links, whole_cells
 from pitchside.llm.components import connected_components, store
-from pitchside.llm.words import SPACES, U64, bound_batches, gram_hashes, inside, mix, text_chunks, word_hashes
+from pitchside.llm.words import SPACES, U64, bound_batches, gram_hashes, mix, text_chunks, word_hashes
 from pitchside.sources.tables import table_path
 
 CHUNKS, WIDTH = 10, 4
@@ -113,92 +114,23 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _in_blocks(rows: DataFrame, group: str, blocks: F.Column) -> DataFrame:
-    """Deal each group's rows into cells, one for every pair of its ``blocks`` blocks.
-
-    A group of one block is one cell and its rows are not repeated.
-    """
-    return (
-        rows.withColumn("blocks", blocks.cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .drop("blocks", "block", "other")
-        .repartition(group, "low_block", "high_block")
-        .sortWithinPartitions(group, "low_block", "high_block", "class")
-    )
-
-
-def _whole_cells(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Regroup sorted batches into tables of whole cells, with the offsets of the cells."""
-    held: list[pa.RecordBatch] = []
-
-    def borders(table: pa.Table) -> np.ndarray:
-        cols = [table[c].to_numpy() for c in (group, "low_block", "high_block")]
-        new = np.any([c[1:] != c[:-1] for c in cols], 0)
-        return np.concatenate([[0], np.flatnonzero(new) + 1, [len(table)]])
-
-    for batch in batches:
-        if not len(batch):
-            continue
-        held.append(batch)
-        table = pa.Table.from_batches(held)
-        at = borders(table)
-        if len(at) > 2:
-            yield table.slice(0, at[-2]), at[:-1]
-            held = table.slice(at[-2]).to_batches()
-    if held:
-        table = pa.Table.from_batches(held)
-        yield table, borders(table)
-
-
-def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """A spanning forest of the graph in which ``near(i, rest)`` tells which of ``rest`` touch ``i``."""
-    links, rest = [], np.arange(n)
-    while len(rest):
-        queue, rest = [int(rest[0])], rest[1:]
-        while queue and len(rest):
-            i = queue.pop()
-            hit = near(i, rest)
-            found = rest[hit].tolist()
-            links += [(i, j) for j in found]
-            queue += found
-            rest = rest[~hit]
-    return links
-
-
-def _edge_batch(classes: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
-    pairs = classes[np.array(links, np.int64).reshape(-1, 2)]
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-
 def _match_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that join all signatures of a cell within the allowed distance of each other."""
-    for table, at in _whole_cells(batches, "key"):
+    for table, at in whole_cells(batches, "key", *CELL):
         signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, COMPONENTS)
-        sizes = np.diff(at)
-        first = np.repeat(at[:-1], sizes)
-        close = (signs != signs[first]).sum(1) <= MAX_DISTANCE
-        star = np.flatnonzero(close & (first != np.arange(len(first))))
-        links = list(zip(first[star].tolist(), star.tolist()))
-        # Cells whose first signature is close to all others are done.
-        for k in np.flatnonzero((np.add.reduceat(close, at[:-1]) < sizes) & (sizes > 2)):
-            own = signs[at[k] : at[k + 1]]
-            found = spanning_links(len(own), lambda i, rest: (own[rest] != own[i]).sum(1) <= MAX_DISTANCE)
-            links += [(int(at[k]) + i, int(at[k]) + j) for i, j in found]
-        yield _edge_batch(table["class"].to_numpy(), links)
+        links = cell_links(at, lambda i, j: (signs[i] != signs[j]).sum(-1) <= MAX_DISTANCE)
+        yield edge_batch(table["class"].to_numpy(), links)
 
 
 def _confirm(percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, at in _whole_cells(batches, "root"):
+        for table, at in whole_cells(batches, "root", *CELL):
             classes, packed = table["class"].to_numpy(), table["shingles"].to_pylist()
             links = []
             for start, end in zip(at[:-1].tolist(), at[1:].tolist()):
                 sets = [np.frombuffer(x, U64) for x in packed[start:end]]
                 links += [(start + i, start + j) for i, j in similar_sets(sets, percent)]
-            yield _edge_batch(classes, links)
+            yield edge_batch(classes, links)
 
     return run
 
@@ -270,10 +202,11 @@ def near_duplicates(
 
     # Groups of signatures within the distance, then links within those groups on whole sets.
     keys = classes.select("class", "signature").mapInArrow(_keys, "class long, key long")
-    met = keys.selectExpr("class", "key", "count(*) OVER (PARTITION BY key) AS met").where("met > 1")
-    cells = _in_blocks(
-        met.join(classes.select("class", "signature"), "class"),
+    met = store(keys.groupBy("key").agg(F.count("*").alias("met")).where("met > 1"), "met")
+    cells = in_blocks(
+        keys.join(met, "key").join(classes.select("class", "signature"), "class"),
         "key",
+        "class",
         F.ceil(F.col("met") / BLOCK_SIGNATURES),
     )
     proposed = connected_components(cells.drop("met").mapInArrow(_match_signatures, "a long, b long"))
@@ -321,7 +254,7 @@ def _confirmed(texts: DataFrame, groups: DataFrame, shingle_words: int, percent:
     total = groups.groupBy("root").agg(F.sum("size").alias("total"))
     wanted = groups.join(total, "root").select("high", "low", "class", "root", "total")
     rows = whole.join(wanted, ["high", "low"]).dropDuplicates(["class"]).drop("high", "low")
-    cells = _in_blocks(rows, "root", F.ceil(F.col("total") / BLOCK_SHINGLES))
+    cells = in_blocks(rows, "root", "class", F.ceil(F.col("total") / BLOCK_SHINGLES))
     return cells.drop("total").mapInArrow(_confirm(percent), "a long, b long")
 
 
