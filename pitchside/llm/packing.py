@@ -195,7 +195,9 @@ def pack_documents(
     schema = f"id {texts.schema['id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"
     schema += ", ids array<int>" if with_ids else ""
     pieces = texts.mapInArrow(_pieces(shared, tokens, with_ids), schema)
-    groups = max(1, docs.count() // group_pieces)
+    # A partition may hold any number of groups, so their number doesn't grow with the corpus.
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = min(max(1, docs.count() // group_pieces), most)
     dealt = F.xxhash64("id", "start", "ids_crc32")
     grouped = pieces.repartition(groups, dealt).sortWithinPartitions(dealt, "id", "start", "ids_crc32")
     packed = grouped.mapInArrow(_pack(tokens, group_pieces), f"{schema}, sequence_id long, offset long")
