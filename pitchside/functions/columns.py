@@ -29,21 +29,18 @@ def epoch_to_timestamp(seconds: Column) -> Column:
     return F.when(valid, F.timestamp_add("SECOND", seconds, epoch))
 
 
-def parse_date(text: Column, formats: list[str] | tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:
-    """Text to a zone-less timestamp by the first format that fits; null if none.
+def fitted_date(text: Column, formats: list[str] | tuple[str, ...]) -> Column:
+    """``date`` and ``format`` of the first format that fits the whole text; null if none does.
 
-    Date-only formats are read as dates, so midnight never falls into a
-    daylight-saving gap of the session's time zone; formats with a time of
-    day are read in the session's zone (UTC once the session is configured).
+    A text fits only if it is a real date written exactly as the format writes
+    it: neither ``31/02/2020`` nor ``1/2/2020`` is ``dd/MM/yyyy``.
     """
-    trimmed = F.trim(text)
-    parsed = []
+    readings = []
     for fmt in formats:
-        if any(ch in fmt for ch in "HhKkmsSa"):
-            parsed.append(F.try_to_timestamp(trimmed, F.lit(fmt)).cast("timestamp_ntz"))
-        else:
-            parsed.append(F.try_to_date(trimmed, fmt).cast("timestamp_ntz"))
-    return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
+        date = F.try_to_date(text, fmt)
+        fits = (F.date_format(date, fmt) == text) & (F.year(date) <= 9999)
+        readings.append(F.when(fits, F.struct(date.alias("date"), F.lit(fmt).alias("format"))))
+    return F.coalesce(*readings)
 
 
 def season_label(start_year: Column) -> Column:
@@ -86,16 +83,16 @@ def format_percent(p: Column, places: int = 2) -> Column:
     return F.bround(p * F.lit(100.0), places)
 
 
-def json_value(body: Column) -> Column:
-    """``body`` if it is exactly one valid JSON value, else null.
+def json_object(body: Column) -> Column:
+    """``body`` if it is exactly one valid JSON object, else null.
 
     Spark's parser stops after the first value, so the body is put inside an
-    object whose next field is only reached if nothing else follows. A repeated
-    key is valid.
+    object that must come out with its two own entries and nothing more. A
+    repeated key within the body is valid.
     """
     wrapped = F.concat(F.lit('{"value":'), body, F.lit(',"end":true}'))
-    parsed = F.from_json(wrapped, "value string, end boolean")
-    return F.when(parsed["end"], parsed["value"])
+    entries = F.from_json(wrapped, "map<string,string>")
+    return F.when(body.rlike(r"^\s*\{") & (F.size(entries) == 2), F.element_at(F.map_values(entries), 1))
 
 
 def json_numbers(text: Column) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside import schemas
-from pitchside.functions.columns import epoch_to_timestamp, json_value, match_result, season_label
+from pitchside.functions.columns import epoch_to_timestamp, fitted_date, json_object, match_result, season_label
 from pitchside.session import checkpoint_root
 from pitchside.sources.pages import extract_rows
 from pitchside.sources.sinks import with_position
@@ -131,13 +131,19 @@ def _fixture_texts(value: Column) -> Column:
     return F.from_json(value, "fixtures array<string>")["fixtures"]
 
 
-def body_fixtures(body: Column) -> Column:
-    """The fixture objects of a body with their 0-based places; elements that aren't objects are left out.
+def body_fixtures(value: Column) -> Column:
+    """The fixture objects of a JSON object with their 0-based places; elements that aren't objects are left out.
 
     Each element is read by itself, so a faulty one doesn't cost the others.
+    Strings lose their quotes on the way; where one may begin like an object,
+    the elements' types tell them apart.
     """
-    placed = F.transform(_fixture_texts(json_value(body)), lambda text, pos: F.struct(pos.alias("pos"), text.alias("text")))
-    objects = F.filter(placed, lambda x: x["text"].startswith("{"))
+    placed = F.transform(_fixture_texts(value), lambda text, pos: F.struct(pos.alias("pos"), text.alias("text")))
+    types = F.transform(F.from_json(value, "fixtures array<variant>")["fixtures"], F.schema_of_variant)
+    types = F.when(value.contains('"{'), types)
+    objects = F.filter(
+        placed, lambda x: x["text"].startswith("{") & (F.coalesce(F.get(types, x["pos"]), F.lit("")) != "STRING")
+    )
     return F.transform(objects, lambda x: F.struct(x["pos"], F.from_json(x["text"], schemas.FIXTURE).alias("f")))
 
 
@@ -148,12 +154,11 @@ def payload_problem(http_status: Column, body: Column) -> Column:
     not one valid JSON object; ``no_fixtures`` if it has no ``fixtures``
     array. An empty array is fine.
     """
-    value = json_value(body)
-    is_object = F.coalesce(value.startswith("{"), F.lit(False))
+    value = json_object(body)
     has_array = _fixture_texts(value).isNotNull()
     return (
         F.when(http_status.isNull() | (http_status != 200), F.lit(HTTP_ERROR))
-        .when(~is_object, F.lit(UNPARSABLE))
+        .when(value.isNull(), F.lit(UNPARSABLE))
         .when(~has_array, F.lit(NO_FIXTURES))
     )
 
@@ -175,11 +180,12 @@ def payload_fixtures(payloads: DataFrame) -> DataFrame:
     Quarantined payloads give no rows. ``pos`` is the fixture's 0-based place in its array, so
     ``(fetched_at, payload_id, pos)`` is the arrival order of records.
     """
-    usable = spread(payloads, "payload_id").filter(payload_problem(F.col("http_status"), F.col("body")).isNull())
-    return usable.select(
+    # The checked body is a column of its own, so that it is read once; a payload without fixtures gives no rows.
+    checked = spread(payloads, "payload_id").select(
         "payload_id", "league_id", "season_year", "fetched_at",
-        F.inline(body_fixtures(F.col("body"))),
+        F.when(F.col("http_status") == 200, json_object(F.col("body"))).alias("value"),
     )
+    return checked.select(*checked.columns[:-1], F.inline(body_fixtures(F.col("value"))))
 
 
 def api_records(fixtures: DataFrame, extracted_at: Column) -> DataFrame:
@@ -288,6 +294,22 @@ def schedule_rows(pages: DataFrame) -> DataFrame:
     return extract_rows(spread(chosen, "page_id"))
 
 
+def page_dates(rows: DataFrame, formats: list[str] | tuple[str, ...]) -> DataFrame:
+    """The date of each page row in any of ``formats``, with the format that fitted.
+
+    Rows of fewer than 5 cells are dropped. ``date_text`` is the first cell
+    that fits a format or, where none does, cell 0 without a date.
+    """
+    readings = F.transform("cells", lambda c: F.struct(c.alias("text"), fitted_date(c, formats).alias("fitted")))
+    found = F.get(F.filter(readings, lambda r: r["fitted"].isNotNull()), 0)
+    kept = rows.filter(F.size("cells") >= 5).withColumn("found", found)
+    return kept.select(
+        "page_id", "table_no", "row_no",
+        F.coalesce("found.text", F.get("cells", 0)).alias("date_text"),
+        "found.fitted.date", "found.fitted.format",
+    )
+
+
 # ---------------------------------------------------------------- merge
 
 
@@ -408,6 +430,22 @@ def merge_records(
     return Merge(new_log, outcomes, touched, next_id + n_fresh, winners.drop("_order"))
 
 
+def matching_rows(log: DataFrame, sources: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """The stored rows that any of the sources' records may change, found in one pass over the log.
+
+    ``sources`` are pairs of records and their merge key. Rows are matched by
+    hashes of their keys, so a few others may come along; merging the records
+    into these rows decides.
+    """
+
+    def places(keys: list[list[str]]) -> Column:
+        return F.explode(F.array(*(F.xxhash64(F.lit(len(key)), *key) for key in keys))).alias("_place")
+
+    wanted = [records.select(places([key])) for records, key in sources]
+    found = log.select("*", places([key for _, key in sources])).join(reduce(DataFrame.unionAll, wanted), "_place", "left_semi")
+    return found.drop("_place").dropDuplicates(["match_id"])
+
+
 def outcome_counts(outcomes: DataFrame, by: list[str]) -> DataFrame:
     """Inserted, updated and unchanged keys per ``by``."""
     return outcomes.groupBy(*by).agg(
@@ -446,13 +484,31 @@ def merge_api_payloads(log: DataFrame, payloads: DataFrame, extracted_at: Column
     return merge_records(log, records, API_KEY, API_FIELDS), fixtures
 
 
-def merge_schedule_pages(
-    log: DataFrame, pages: DataFrame, extracted_at: Column, next_id: int | None = None
-) -> tuple[Merge, DataFrame]:
+def merge_schedule_pages(log: DataFrame, pages: DataFrame, extracted_at: Column) -> tuple[Merge, DataFrame]:
     """Merge match rows of ``pages`` into ``log``; also returns the kept page rows."""
     rows = schedule_rows(pages)
     records = page_records(rows, extracted_at)
-    return merge_records(log, records, PAGE_KEY, PAGE_FIELDS, next_id), records
+    return merge_records(log, records, PAGE_KEY, PAGE_FIELDS), records
+
+
+def merge_both(
+    log: DataFrame, payloads: DataFrame, pages: DataFrame, extracted_at: Column
+) -> tuple[DataFrame, Merge, Merge]:
+    """Merge finished fixtures, then page rows, into ``log``; returns the new log and both merges.
+
+    Only the stored rows that either source may change are merged, in a small
+    table of their own, where pages meet what the fixtures made of them. The
+    log is read once to find those rows and once more for all others.
+    """
+    checkpoint_root(log.sparkSession)
+    fixtures = latest_per_key(api_records(payload_fixtures(payloads), extracted_at), API_KEY).checkpoint()
+    rows = latest_per_key(page_records(schedule_rows(pages), extracted_at), PAGE_KEY).checkpoint()
+    small = matching_rows(log, [(fixtures, API_KEY), (rows, PAGE_KEY)]).checkpoint()
+    next_id = log.agg(F.coalesce(F.max("match_id"), F.lit(0))).first()[0] + 1
+    api = merge_records(small, fixtures, API_KEY, API_FIELDS, next_id)
+    page = merge_records(api.log, rows, PAGE_KEY, PAGE_FIELDS, api.next_id)
+    others = log.join(small.select("match_id"), "match_id", "left_anti").select(*schemas.MATCH_COLUMNS)
+    return others.unionByName(page.log), api, page
 
 
 # ---------------------------------------------------------------- audit

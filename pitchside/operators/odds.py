@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside import schemas
-from pitchside.functions.columns import format_percent, json_numbers, json_value
+from pitchside.functions.columns import format_percent, json_numbers, json_object
 
 # Stage name -> key of its share map in the document.
 SHARE_MAPS = {
@@ -37,7 +37,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """
     fields = ", ".join(f"{name} string" for name in ["num_simulations", *schemas.STAGE_MAPS, "probabilities"])
     keys = [*SHARE_MAPS.values(), *schemas.QUARTER_KEYS]
-    value = json_value(F.col("body"))
+    value = json_object(F.col("body"))
     parsed = documents.filter(value.startswith("{")).select("doc_id", "league_id", F.from_json(value, fields).alias("d"))
     shares = parsed.withColumn("p", F.from_json("d.probabilities", ", ".join(f"{k} string" for k in keys)))
     counted = [F.map_keys(F.from_json(F.col(f"d.{m}"), "map<string,string>")) for m in schemas.STAGE_MAPS]

@@ -311,3 +311,27 @@ def test_extraction_run_counts_fixtures_and_keys(spark, odd_dir, scratch):
     rows = ingestion.extraction_run(spark, scratch, target="cup", league_id=None, years=[2020], run_ts=T, out=f"{scratch}/out").collect()
     counts = {r.season: (r.fixtures, r.finished, r.inserted, r.updated, r.unchanged) for r in rows}
     assert counts == {"2020-2021": (5, 4, 1, 1, 1), None: (5, 4, 1, 1, 1)}
+
+
+def test_page_dates_in_declared_formats(spark):
+    from pitchside.operators.ingest import page_dates, schedule_rows
+
+    def row(*cells):
+        return "<tr>" + "".join(f"<td>{c}</td>" for c in cells) + "</tr>"
+
+    rest = ("Xa", "1-0", "Yb")
+    rows = [
+        row("Sat", "03/02/2020", *rest), row("spacer"), row("31/02/2020", "", *rest), row("2020-02-29", "01/01/2020", *rest),
+        row("1/2/2020", "x", *rest), row("TBD", "", *rest), row("+12020-01-01", "", *rest),
+    ]
+    html = f"<table><tr><td>no body</td></tr></table><table><tbody>{''.join(rows)}</tbody></table>"
+    pages = spark.createDataFrame(
+        [(4, 7, 2019, datetime(2020, 1, 1), html)],
+        "page_id long, league_id long, season_year int, fetched_at timestamp_ntz, html string",
+    )
+    got = sorted(map(tuple, page_dates(schedule_rows(pages), ("yyyy-MM-dd", "dd/MM/yyyy")).collect()))
+    assert [r[:2] for r in got] == [(4, 1)] * 6
+    assert [(r[2], r[3], str(r[4]), r[5]) for r in got] == [
+        (0, "03/02/2020", "2020-02-03", "dd/MM/yyyy"), (2, "31/02/2020", "None", None), (3, "2020-02-29", "2020-02-29", "yyyy-MM-dd"),
+        (4, "1/2/2020", "None", None), (5, "TBD", "None", None), (6, "+12020-01-01", "None", None),
+    ]

@@ -23,12 +23,14 @@ def _payloads(spark, bodies):
 def test_reasons_for_quarantine(spark):
     good = json.dumps({"fixtures": [FIXTURE]})
     bodies = [good, good + " x", '{"get": "a", "get": "b", "fixtures": []}', "[1]", '{"fixtures": 3}', "", "{}"]
+    bodies += [json.dumps(good), good + ',"b":2', good + ',"value":{}', "\n " + good]
     got = {r.payload_id: r.reason for r in ingest.quarantine_payloads(_payloads(spark, bodies)).collect()}
-    assert got == {1: "unparsable", 3: "unparsable", 4: "no_fixtures", 5: "unparsable", 6: "no_fixtures"}
+    wrong = dict.fromkeys((1, 3, 5, 7, 8, 9), "unparsable")
+    assert got == wrong | {4: "no_fixtures", 6: "no_fixtures"}
 
 
 def test_faulty_fixtures_do_not_cost_the_others(spark):
-    body = json.dumps({"fixtures": [5, FIXTURE, None, "text", {**FIXTURE, "fixture_id": 2}]})
+    body = json.dumps({"fixtures": [5, FIXTURE, None, json.dumps(FIXTURE), {**FIXTURE, "fixture_id": 2}]})
     got = ingest.payload_fixtures(_payloads(spark, [body])).select("pos", "f.fixture_id", "f.goals.home").collect()
     assert sorted(map(tuple, got)) == [(1, 1, 1), (4, 2, 1)]
 
@@ -41,7 +43,7 @@ def _shares(spark, bodies):
 def test_only_json_numbers_are_shares(spark):
     champions = {"Xa": 0.25, "Yb": "0.5", "Zc": "NaN", "Qd": 1, "Re": None}
     body = json.dumps({"num_simulations": "many", "champions": [1], "probabilities": {"champions": champions}})
-    row = _shares(spark, [body, body + "}"]).collect()
+    row = _shares(spark, [body, body + "}", body + ',"b":2']).collect()
     assert [r.doc_id for r in row] == [0]
     assert row[0].champion == {"Xa": 0.25, "Yb": 0.0, "Zc": 0.0, "Qd": 1.0, "Re": 0.0}
     assert row[0].num_simulations is None
