@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import decisive_odds, unit_hash
+from pitchside.functions.columns import decisive_odds, epoch_to_timestamp, expected_score, unit_hash
 
 # Stage reached by the winner of each round, named by the clubs left.
 ROUND_STAGES = {1: "quarterfinalist", 2: "semifinalist", 3: "finalist", 4: "champion"}
@@ -303,7 +303,7 @@ def apply_outcomes(decided: DataFrame, k: float = 32.0, scale: float = 400.0) ->
         elo = pick("elo_pre")
         opp = pick("elo_pre", other=True)
         s = 1.0 if is_winner else 0.0
-        expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (opp - elo) / F.lit(scale)))
+        expected = expected_score(elo, opp, scale)
         scored = pick("scored_avg")
         conceded = pick("conceded_avg")
         played = pick("matches_played")
@@ -331,19 +331,18 @@ def upcoming_fixtures(fixtures: DataFrame) -> DataFrame:
     ``payload_id``, ``pos``, ``league_id`` and the fixture struct ``f``). The
     latest record is the one of latest ``fetched_at``, then ``payload_id``,
     then position; a fixture whose latest record has another status drops
-    out.
+    out. ``date`` is null if the record has no valid time.
     """
-    keyed = fixtures.filter(F.col("f.fixture_id").isNotNull()).select(
-        F.col("f.fixture_id").alias("fixture_id"),
-        "league_id",
-        F.col("f.homeTeam.team_name").alias("home_team"),
-        F.col("f.awayTeam.team_name").alias("away_team"),
-        F.upper(F.col("f.status")).alias("status"),
-        F.struct("fetched_at", "payload_id", "pos").alias("_order"),
+    newest = F.struct("fetched_at", "payload_id", "pos")
+    keyed = fixtures.filter(F.col("f.fixture_id").isNotNull()).groupBy(F.col("f.fixture_id").alias("fixture_id"))
+    latest = keyed.agg(F.max_by(F.struct("league_id", "f"), newest).alias("r"))
+    return latest.filter(F.upper("r.f.status") == "NS").select(
+        "fixture_id",
+        "r.league_id",
+        epoch_to_timestamp(F.col("r.f.timestamp")).alias("date"),
+        F.col("r.f.homeTeam.team_name").alias("home_team"),
+        F.col("r.f.awayTeam.team_name").alias("away_team"),
     )
-    w = Window.partitionBy("fixture_id").orderBy(F.col("_order").desc())
-    latest = keyed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    return latest.filter(F.col("status") == "NS").select("fixture_id", "league_id", "home_team", "away_team")
 
 
 def play_round(entrants: DataFrame, model, seed: int) -> tuple[DataFrame, DataFrame]:

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchside.functions.columns import expected_score
+
 INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
 SCALE = 400.0
@@ -40,7 +42,7 @@ def chronological(date: str = "date", match_id: str = "match_id") -> list:
     return [F.col(date).asc_nulls_last(), F.col(match_id).asc()]
 
 
-def _fold(initial: float, k: float, scale: float):
+def _fold(initial: float, k: float, scale: float, answers: list[str] | None = None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ratings: dict = {}
         league = None
@@ -52,6 +54,7 @@ def _fold(initial: float, k: float, scale: float):
             hg = pdf["home_goals"].to_numpy(dtype="float64", na_value=np.nan)
             ag = pdf["away_goals"].to_numpy(dtype="float64", na_value=np.nan)
             seeds = pdf["_seed"].to_numpy(dtype="float64", na_value=np.nan) if "_seed" in pdf else None
+            asked = pdf["_asked"].to_numpy(dtype=bool) if "_asked" in pdf else None
             home_pre = np.empty(n)
             away_pre = np.empty(n)
             home_post = np.empty(n)
@@ -65,6 +68,11 @@ def _fold(initial: float, k: float, scale: float):
                     # A starting rating, sorted ahead of the league's matches.
                     ratings[h] = seeds[i]
                     continue
+                if asked is not None and asked[i]:
+                    # A question, not a match: both ratings as they stand, none for an unknown team.
+                    home_pre[i] = ratings.get(h, np.nan)
+                    away_pre[i] = ratings.get(a, np.nan)
+                    continue
                 rh = ratings.get(h, initial)
                 ra = ratings.get(a, initial)
                 eh = 1.0 / (1.0 + 10.0 ** ((ra - rh) / scale))
@@ -95,6 +103,8 @@ def _fold(initial: float, k: float, scale: float):
             out["away_elo_post"] = away_post
             if seeds is not None:
                 out = out[np.isnan(seeds)].drop(columns=["_seed"])
+            if asked is not None:
+                out = out[asked][answers]
             yield out
 
     return run
@@ -154,6 +164,64 @@ def elo_pre_match(
     return ordered.mapInPandas(_fold(initial, k, scale), out_schema)
 
 
+def ratings_at(
+    matches: DataFrame,
+    moments: DataFrame,
+    initial: float = INITIAL_RATING,
+    k: float = K_FACTOR,
+    scale: float = SCALE,
+) -> DataFrame:
+    """Both sides' ratings at the moment of each pairing, from the matches dated before it.
+
+    ``moments`` has ``league_id, date, home_team, away_team`` and any other
+    columns, all of which are returned with ``home_elo`` and ``away_elo``; a
+    rating is null for a team without an earlier match. The pairings enter the
+    fold of their league's matches as questions that change nothing, so every
+    league is read once, however many pairings it has. Undated matches never
+    count.
+    """
+    names = ["league_id", "match_id", "date", "home_team", "away_team", "home_goals", "away_goals"]
+    leagues = moments.select("league_id").distinct()
+    played = matches.select(*names).filter(F.col("date").isNotNull()).join(leagues, "league_id", "left_semi")
+    asked = moments.withColumn("_asked", F.lit(True))
+    rows = played.withColumn("_asked", F.lit(False)).unionByName(asked, allowMissingColumns=True)
+    answers = T.StructType(moments.schema.fields + [T.StructField(c, T.DoubleType()) for c in RATING_COLUMNS[:2]])
+    # At one moment questions come first, so a match of that very moment doesn't answer them.
+    order = ["league_id", "date", F.col("_asked").desc(), "match_id"]
+    ordered = rows.repartition(int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions")), "league_id")
+    found = ordered.sortWithinPartitions(*order).mapInPandas(
+        _fold(initial, k, scale, answers.fieldNames()), answers
+    )
+    elo = {c.replace("_pre", ""): F.nanvl(F.col(c), F.lit(None).cast("double")) for c in RATING_COLUMNS[:2]}
+    return found.withColumns(elo).drop(*RATING_COLUMNS[:2])
+
+
+def rating_backtest(matches: DataFrame, ties: DataFrame, initial: float = INITIAL_RATING, scale: float = SCALE) -> DataFrame:
+    """Per league, how well the ratings before each decided tie foretold its winner.
+
+    ``ties`` has one row per tie; only those won by one of their sides count.
+    A team without an earlier match has the ``initial`` rating, and the tie is
+    counted in ``unrated``. ``hit_rate`` is the share won by the higher-rated
+    side, equal ratings counting half; ``brier`` and ``log_loss`` score the
+    home side's expected result.
+    """
+    decided = ties.filter((F.col("winner") == F.col("home_team")) | (F.col("winner") == F.col("away_team"))).select(
+        "league_id", F.col("recorded_at").alias("date"), "home_team", "away_team", "winner"
+    )
+    rated = ratings_at(matches, decided, initial=initial, scale=scale)
+    home, away = (F.coalesce(side, F.lit(initial)) for side in ("home_elo", "away_elo"))
+    won = F.when(F.col("winner") == F.col("home_team"), 1.0).otherwise(0.0)
+    chance = expected_score(home, away, scale)
+    hit = F.when(home == away, 0.5).otherwise(F.when((home > away) == (won == 1), 1.0).otherwise(0.0))
+    return rated.groupBy("league_id").agg(
+        F.count(F.lit(1)).alias("ties"),
+        F.count_if(F.col("home_elo").isNull() | F.col("away_elo").isNull()).alias("unrated"),
+        F.avg(hit).alias("hit_rate"),
+        F.avg(F.pow(chance - won, 2)).alias("brier"),
+        F.avg(-F.ln(F.when(won == 1, chance).otherwise(expected_score(away, home, scale)))).alias("log_loss"),
+    )
+
+
 def rating_trajectories(rated: DataFrame) -> DataFrame:
     """One row per match and side with the rating before and after it."""
     sides = F.array(

@@ -11,13 +11,20 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside import schemas
 from pitchside.operators import features as feat
-from pitchside.operators import quality, ratings, standings, teams
+from pitchside.operators import ingest, knockout, previews, quality, ratings, standings, teams
 from pitchside.session import run_folder
 from pitchside.sources import sinks
-from pitchside.sources.tables import read_match_log, scan, table_path
+from pitchside.sources.tables import (
+    read_fixture_payloads,
+    read_knockout_ties,
+    read_match_log,
+    scan,
+    table_path,
+)
 
 log = logging.getLogger(__name__)
 
@@ -138,7 +145,6 @@ def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feature_quality_report(_features(spark, data_dir))
 
 
-
 def rating_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, whether the final ratings sum to 1500 times the teams seen."""
     return ratings.rating_conservation(elo_final(spark, data_dir))
@@ -152,3 +158,18 @@ def deduplicate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league table of every competition and season."""
     return standings.season_standings(deduplicate_matches(spark, data_dir))
+
+
+def fixture_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upcoming fixture with its teams' earlier meetings and latest five results, names without outer spaces."""
+    upcoming = knockout.upcoming_fixtures(ingest.payload_fixtures(read_fixture_payloads(spark, data_dir)))
+    names = {c: F.trim(c) for c in ("home_team", "away_team")}
+    return previews.fixture_previews(
+        deduplicate_matches(spark, data_dir), upcoming.dropna(subset=list(names)).withColumns(names)
+    )
+
+
+def rating_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well ratings foretold the winners of recorded knockout ties, per league."""
+    ties = knockout.dedupe_ties(read_knockout_ties(spark, data_dir))
+    return ratings.rating_backtest(read_match_log(spark, data_dir), ties)
