@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -37,12 +38,13 @@ from pitchside.llm.words import bound_batches, text_chunks
 from pitchside.sources.tables import table_path
 
 # Distinct words that a task remembers; then it starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 # The most frequent pairs of tokens are sent to every task (17 bytes each), the others are joined.
 SHARED_PAIRS = 1_000_000
 
 # A word with the white space before it; white space within stays unless it is a space after a visible character.
 _WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*\Z)?|\s+\Z")
+_chain = chain.from_iterable
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -66,8 +68,8 @@ class Aligned:
     links: np.ndarray
     link_at: np.ndarray
 
-    def texts(self) -> list[str]:
-        """Each word's groups as ``a1,a2|b1;a3|b2,b3;``."""
+    def texts(self, marked: list[str]) -> list[str]:
+        """Each word's groups as ``a1,a2|b1;a3|b2,b3;``; ``marked`` has every id followed by each mark."""
         order = np.argsort(np.concatenate([2 * self.a_group, 2 * self.b_group + 1]), kind="stable")
         group = np.concatenate([self.a_group, self.b_group])[order]
         in_b = order >= len(self.a)
@@ -75,7 +77,7 @@ class Aligned:
         before_b = np.append(in_b[1:] & ~in_b[:-1], False)
         marks = np.where(last, 2, np.where(before_b, 1, 0))
         ids = np.concatenate([self.a, self.b])[order]
-        parts = [f"{token}{',|;'[mark]}" for token, mark in zip(ids.tolist(), marks.tolist())]
+        parts = list(map(marked.__getitem__, (3 * ids + marks).tolist()))
         at = (self.a_at + self.b_at).tolist()
         return ["".join(parts[start:end]) for start, end in zip(at, at[1:])]
 
@@ -84,10 +86,17 @@ def _offsets(sizes: list[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists one after another, and where each list begins."""
+    at = _offsets(list(map(len, lists)))
+    return np.fromiter(_chain(lists), np.int64, at[-1]), at
+
+
 class Aligner:
     """Both tokenizers, the bytes of their tokens, and the alignment of words."""
 
     def __init__(self, spec_a: str, model_b: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer_a = Tokenizer.from_str(spec_a)
         self.tokenizer_a.encode_special_tokens = True
         self.tokenizer_b = SentencePieceProcessor(model_proto=model_b)
@@ -105,15 +114,14 @@ class Aligner:
         self.size_a = np.array([len(x) for x in self.bytes_a])
         self.size_b = np.array([len(x) for x in self.bytes_b])
         self.is_part = np.array(parts)
+        self.marked = [f"{k}{mark}" for k in range(max(len(self.size_a), len(self.size_b))) for mark in ",|;"]
         self.space = self.tokenizer_b.piece_to_id("▁")
 
     def _encode_a(self, words: list[str], byte_at: np.ndarray, char_at: np.ndarray) -> tuple[np.ndarray, ...]:
         """Ids, their borders by word, and the byte at which each token ends."""
         found = self.tokenizer_a.encode_batch(words, add_special_tokens=False)
-        ids = [x.ids for x in found]
-        at = _offsets([len(x) for x in ids])
-        flat = np.fromiter((k for x in ids for k in x), np.int64, at[-1])
-        spans = np.fromiter((k for x in found for pair in x.offsets for k in pair), np.int64, 2 * at[-1]).reshape(-1, 2)
+        flat, at = _flat([x.ids for x in found])
+        spans = np.fromiter(_chain(_chain(x.offsets for x in found)), np.int64, 2 * at[-1]).reshape(-1, 2)
         spans += np.repeat(char_at[:-1], np.diff(at))[:, None]
         ends = byte_at[spans[:, 1]]
         # A character shared with the next token: this one ends inside it.
@@ -128,10 +136,9 @@ class Aligner:
         # A space alone is no text to B.
         for k in (k for k, word in enumerate(words) if word == " "):
             found[k] = {"ids": [self.space], "offsets": [(0, 0)]}
-        at = _offsets([len(x["ids"]) for x in found])
-        flat = np.fromiter((k for x in found for k in x["ids"]), np.int64, at[-1])
-        ends = np.fromiter((end for x in found for _, end in x["offsets"]), np.int64, at[-1])
-        ends += np.repeat(start[:-1] + 1, np.diff(at))
+        flat, at = _flat([x["ids"] for x in found])
+        ends = np.fromiter(_chain(_chain(x["offsets"] for x in found)), np.int64, 2 * at[-1])[1::2]
+        ends = ends + np.repeat(start[:-1] + 1, np.diff(at))
         return flat, at, _refine(ends, self.is_part[flat], self.size_b[flat])
 
     def align(self, words: list[str]) -> Aligned:
@@ -164,7 +171,11 @@ class Aligner:
 
 def _joined(parts: list[bytes], ids: np.ndarray, at: np.ndarray, raw: list[bytes]) -> np.ndarray:
     """For each word whether its tokens' bytes make up the word."""
-    pieces, at = list(map(parts.__getitem__, ids.tolist())), at.tolist()
+    pieces = list(map(parts.__getitem__, ids.tolist()))
+    sizes = np.diff(_offsets(list(map(len, pieces)))[at])
+    if (sizes == list(map(len, raw))).all() and b"".join(pieces) == b"".join(raw):
+        return np.ones(len(raw), bool)
+    at = at.tolist()
     return np.fromiter((b"".join(pieces[i:j]) == x for x, i, j in zip(raw, at, at[1:])), bool, len(raw))
 
 
@@ -218,8 +229,7 @@ class Lexicon(dict):
 
     def totals(self, found: list[list[int]]) -> np.ndarray:
         """The sums of the words' columns for each text."""
-        at = _offsets([len(own) for own in found])
-        flat = np.fromiter((k for own in found for k in own), np.int64, at[-1])
+        flat, at = _flat(found)
         return np.add.reduceat(self.columns[flat], at[:-1], axis=0)
 
 
@@ -256,7 +266,7 @@ def _count_links(shared) -> Callable:
                     continue
                 found = known.read(texts)
                 inexact = known.totals(found)[:, 0]
-                used = np.fromiter((k for own, bad in zip(found, inexact) if not bad for k in own), np.int64)
+                used, _ = _flat([own for own, bad in zip(found, inexact) if not bad])
                 now = np.bincount(used, minlength=len(known.columns))
                 now[: len(uses)] += uses
                 uses = now
@@ -326,7 +336,7 @@ def _describe_documents(shared, frequent) -> Callable:
                 rare[len(groups) + int(k)] = words.links[own][~known[own]]
             links = counts[place] * known if len(pairs) else np.zeros(len(words.links), np.int64)
             highest = best[place] & known if len(pairs) else known
-            groups.extend(words.texts())
+            groups.extend(words.texts(aligner.marked))
             n_a, n_b, n_links = (np.diff(at) for at in (words.a_at, words.b_at, words.link_at))
             sums = [np.diff(_sums(x, words.link_at)) for x in (~known, highest, links)]
             return np.stack([~words.exact, sums[0], n_a, n_b, n_a + n_b - n_links, n_links, *sums[1:]], 1).astype(np.int64)
@@ -430,7 +440,7 @@ def token_groups(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
             groups = []
             for text in batch["text"].to_pylist():
                 words = aligner.align(_WORD.findall(" " + text)) if text else None
-                groups.append("".join(words.texts())[:-1] if words and words.exact.all() else "")
+                groups.append("".join(words.texts(aligner.marked))[:-1] if words and words.exact.all() else "")
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(groups, pa.string())], ["id", "groups"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
