@@ -8,7 +8,7 @@ so their ends are counted from the bytes that they stand for.
 
 No token of either tokenizer reaches over a space that follows a visible
 character. A text's alignment is therefore that of its words one after
-another, and each task aligns every distinct word once.
+another, and each worker process remembers the words it has aligned.
 
 How well a pair of tokens goes together shows in how often it overlaps in the
 whole corpus. A first pass counts the pairs, a second one reads the counts.
@@ -37,8 +37,10 @@ from pitchside.llm.packing import byte_of_character
 from pitchside.llm.words import bound_batches, text_chunks
 from pitchside.sources.tables import table_path
 
-# Distinct words that a task remembers; then it starts anew.
+# Distinct words that a worker process remembers; then it forgets the rare ones.
 KNOWN_WORDS = 800_000
+# Words handed to the byte-level tokenizer as one string.
+WORDS_AT_ONCE = 64
 # The most frequent pairs of tokens are sent to every task (17 bytes each), the others are joined.
 SHARED_PAIRS = 1_000_000
 
@@ -68,6 +70,22 @@ class Aligned:
     links: np.ndarray
     link_at: np.ndarray
 
+    def only(self, kept: np.ndarray) -> Aligned:
+        """The same without the words that aren't ``kept``."""
+        n_a, n_b, n_links = (np.diff(at) for at in (self.a_at, self.b_at, self.link_at))
+        in_a, in_b, in_links = (np.repeat(kept, n) for n in (n_a, n_b, n_links))
+        return Aligned(
+            self.exact[kept],
+            self.a[in_a],
+            self.b[in_b],
+            _offsets(n_a[kept]),
+            _offsets(n_b[kept]),
+            self.a_group[in_a],
+            self.b_group[in_b],
+            self.links[in_links],
+            _offsets(n_links[kept]),
+        )
+
     def texts(self, marked: list[str]) -> list[str]:
         """Each word's groups as ``a1,a2|b1;a3|b2,b3;``; ``marked`` has every id followed by each mark."""
         order = np.argsort(np.concatenate([2 * self.a_group, 2 * self.b_group + 1]), kind="stable")
@@ -119,10 +137,16 @@ class Aligner:
 
     def _encode_a(self, words: list[str], byte_at: np.ndarray, char_at: np.ndarray) -> tuple[np.ndarray, ...]:
         """Ids, their borders by word, and the byte at which each token ends."""
-        found = self.tokenizer_a.encode_batch(words, add_special_tokens=False)
-        flat, at = _flat([x.ids for x in found])
-        spans = np.fromiter(_chain(_chain(x.offsets for x in found)), np.int64, 2 * at[-1]).reshape(-1, 2)
-        spans += np.repeat(char_at[:-1], np.diff(at))[:, None]
+        # Words read together cost less than single ones. White space at a word's end would run into the next word.
+        ends = [k for k, word in enumerate(words, 1) if not k % WORDS_AT_ONCE or word[-1].isspace()]
+        borders = [0, *ends, len(words)]
+        found = self.tokenizer_a.encode_batch(
+            ["".join(words[i:j]) for i, j in zip(borders, borders[1:])], add_special_tokens=False
+        )
+        flat, own = _flat([x.ids for x in found])
+        spans = np.fromiter(_chain(_chain(x.offsets for x in found)), np.int64, 2 * own[-1]).reshape(-1, 2)
+        spans += np.repeat(char_at[borders[:-1]], np.diff(own))[:, None]
+        at = np.searchsorted(spans[:, 1], char_at, side="right")
         ends = byte_at[spans[:, 1]]
         # A character shared with the next token: this one ends inside it.
         partial = np.append(spans[1:, 0] < spans[:-1, 1], False)
@@ -193,28 +217,40 @@ def _aligner(spec_a: str, model_b: bytes) -> Aligner:
     return Aligner(spec_a, model_b)
 
 
+@lru_cache(maxsize=1)
+def _lexicon(spec_a: str, model_b: bytes) -> Lexicon:
+    """The words that this worker process has aligned, in this task or one before it."""
+    return Lexicon(_aligner(spec_a, model_b))
+
+
 class Lexicon(dict):
-    """Numbers of the distinct words met so far, and ``columns`` of figures for each of them.
+    """Numbers of the distinct words met so far, their alignment, and ``columns`` of figures for each of them.
 
     Keys are words without the space before them, as ``str.split`` gives them,
-    or whole words that begin with it. ``describe`` makes the columns of new words.
+    or whole words that begin with it.
     """
 
-    def __init__(self, aligner: Aligner, describe: Callable[[Aligned], np.ndarray]):
+    def __init__(self, aligner: Aligner):
         super().__init__()
-        self.aligner, self.describe = aligner, describe
+        self.aligner = aligner
+        self.parts: list[Aligned] = []
         self.new: list[str] = []
-        self.columns = np.zeros((0, 0), np.int64)
+        self.uses = np.zeros(0, np.int64)
 
     def __missing__(self, key: str) -> int:
         if key.strip() and not key[0].isspace() or key[:1] == " ":
-            number = len(self.columns) + len(self.new)
+            number = len(self.uses) + len(self.new)
             self.new.append(key if key[0] == " " else " " + key)
         else:
             number = -1  # more than one white-space character in a row
         self[key] = number
         return number
 
+    def start(self, describe: Callable[[Aligned], np.ndarray]) -> None:
+        """Begin a task, whose ``describe`` makes the columns of words."""
+        self.describe = describe
+        self.columns = np.concatenate([describe(part) for part in self.parts]) if self.parts else None
+
     def read(self, texts: list[str]) -> list[list[int]]:
         """The numbers of each text's words."""
         found = []
@@ -222,16 +258,33 @@ class Lexicon(dict):
             own = list(map(self.__getitem__, text.split(" ")))
             found.append(list(map(self.__getitem__, _WORD.findall(" " + text))) if -1 in own else own)
         if self.new:
-            rows = self.describe(self.aligner.align(self.new))
-            self.columns = np.concatenate([self.columns, rows]) if len(self.columns) else rows
+            self.parts.append(self.aligner.align(self.new))
+            rows = self.describe(self.parts[-1])
+            self.columns = rows if self.columns is None else np.concatenate([self.columns, rows])
+            self.uses = np.concatenate([self.uses, np.zeros(len(rows), np.int64)])
             self.new = []
         return found
 
     def totals(self, found: list[list[int]]) -> np.ndarray:
         """The sums of the words' columns for each text."""
         flat, at = _flat(found)
+        self.uses += np.bincount(flat, minlength=len(self.uses))
         return np.add.reduceat(self.columns[flat], at[:-1], axis=0)
 
+    def forget(self) -> None:
+        """Keep only words used more than once since the last time, or none if those are too many."""
+        kept = self.uses > 1
+        if kept.sum() > KNOWN_WORDS // 2:
+            kept[:] = False
+        at = _offsets([len(part.exact) for part in self.parts])
+        parts = [part.only(kept[i:j]) for part, i, j in zip(self.parts, at, at[1:])]
+        self.parts = [part for part in parts if len(part.exact)]
+        number = np.where(kept, np.cumsum(kept) - 1, -1).tolist()
+        known = {key: number[k] for key, k in self.items() if k >= 0 and number[k] >= 0}
+        self.clear()
+        self.update(known)
+        self.uses = np.ones(kept.sum(), np.int64)
+
 
 def _readable(texts: pa.Array) -> tuple[np.ndarray, list[str]]:
     """Places and values of the texts that aren't null or empty."""
@@ -244,21 +297,20 @@ def _count_links(shared) -> Callable:
     """How often each pair of tokens is linked in a task's texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(*shared.value)
-        links: list[np.ndarray] = []
+        known = _lexicon(*shared.value)
 
         def describe(words: Aligned) -> np.ndarray:
-            links.append(words.links)
             return np.stack([~words.exact, np.diff(words.link_at)], 1).astype(np.int64)
 
         def summed() -> pa.RecordBatch:
-            times = np.repeat(uses[: len(known.columns)], known.columns[:, 1])
-            pairs, place = np.unique(np.concatenate(links), return_inverse=True)
-            counts = np.bincount(place, times, len(pairs)).astype(np.int64)
-            used = counts > 0
-            return pa.RecordBatch.from_arrays([pa.array(pairs[used]), pa.array(counts[used])], ["pair", "links"])
-
-        known, uses = Lexicon(aligner, describe), np.zeros(0, np.int64)
+            times = np.repeat(uses, known.columns[: len(uses), 1])
+            links = np.concatenate([part.links for part in known.parts])[: len(times)]
+            pairs, place = np.unique(links[times > 0], return_inverse=True)
+            counts = np.bincount(place, times[times > 0], len(pairs)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "links"])
+
+        known.start(describe)
+        uses = np.zeros(0, np.int64)
         for batch in batches:
             for start, end in text_chunks(batch["text"]):
                 _, texts = _readable(batch["text"].slice(start, end - start))
@@ -272,9 +324,10 @@ def _count_links(shared) -> Callable:
                 uses = now
                 if len(known) > KNOWN_WORDS:
                     yield summed()
-                    links.clear()
-                    known, uses = Lexicon(aligner, describe), np.zeros(0, np.int64)
-        if len(known.columns):
+                    known.forget()
+                    known.start(describe)
+                    uses = np.zeros(0, np.int64)
+        if len(uses):
             yield summed()
 
     return run
@@ -323,7 +376,7 @@ def _describe_documents(shared, frequent) -> Callable:
     """Per text the sums over its words; links of pairs that aren't ``frequent`` are left in ``rare``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(*shared.value)
+        lexicon = _lexicon(*shared.value)
         pairs, counts, best = frequent.value
         groups: list[str] = []
         rare: dict[int, np.ndarray] = {}
@@ -336,12 +389,12 @@ def _describe_documents(shared, frequent) -> Callable:
                 rare[len(groups) + int(k)] = words.links[own][~known[own]]
             links = counts[place] * known if len(pairs) else np.zeros(len(words.links), np.int64)
             highest = best[place] & known if len(pairs) else known
-            groups.extend(words.texts(aligner.marked))
+            groups.extend(words.texts(lexicon.aligner.marked))
             n_a, n_b, n_links = (np.diff(at) for at in (words.a_at, words.b_at, words.link_at))
             sums = [np.diff(_sums(x, words.link_at)) for x in (~known, highest, links)]
             return np.stack([~words.exact, sums[0], n_a, n_b, n_a + n_b - n_links, n_links, *sums[1:]], 1).astype(np.int64)
 
-        lexicon = Lexicon(aligner, describe)
+        lexicon.start(describe)
         for batch in batches:
             for start, end in text_chunks(batch["text"]):
                 part = batch.slice(start, end - start)
@@ -365,7 +418,8 @@ def _describe_documents(shared, frequent) -> Callable:
                 if len(lexicon) > KNOWN_WORDS:
                     groups.clear()
                     rare.clear()
-                    lexicon = Lexicon(aligner, describe)
+                    lexicon.forget()
+                    lexicon.start(describe)
 
     return run
 

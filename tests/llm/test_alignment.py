@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -91,12 +92,23 @@ def test_real_documents(spark, files, tiny_dir, monkeypatch):
     assert [tuple(row)[1:] for row in got] == _plain([row["text"] for row in rows], files)
 
 
-def test_a_full_lexicon_starts_anew(files):
+def test_a_lexicon_forgets_rare_words(files):
     texts = [text for text in ODD if text]
     aligner = alignment.Aligner(open(files[0], encoding="utf-8").read(), open(files[1], "rb").read())
-    lexicon = alignment.Lexicon(aligner, lambda words: words.exact[:, None].astype(int))
-    one = [lexicon.read([text])[0] for text in texts]
-    assert one == lexicon.read(texts)
+    lexicon = alignment.Lexicon(aligner)
+
+    def describe(words):
+        sizes = [at[1:] - at[:-1] for at in (words.a_at, words.b_at, words.link_at)]
+        sums = [sum(words.links[i:j].tolist()) for i, j in zip(words.link_at, words.link_at[1:])]
+        return np.stack([words.exact, *sizes, sums], 1).astype(np.int64)
+
+    lexicon.start(describe)
+    before = lexicon.totals(lexicon.read(texts))
+    words = len(lexicon.uses)
+    lexicon.forget()
+    assert 0 < len(lexicon.uses) < words
+    lexicon.start(describe)
+    assert (lexicon.totals(lexicon.read(texts)) == before).all()
 
 
 def test_groups_and_empty_table(spark, files):
