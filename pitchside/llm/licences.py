@@ -7,6 +7,8 @@ rules: a rule is the sequence of sentences that states its licence.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,21 @@ SENTENCES = {
         " the Free Software Foundation;"
     ),
     "gpl2-version": "either version 2 of the License, or (at your option) any later version.",
+    "lgpl3-free": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published"
+        " by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
+    "lgpl-free": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published"
+        " by the Free Software Foundation;"
+    ),
+    "lgpl21-version": "either version 2.1 of the License, or (at your option) any later version.",
+    "gpl3-version": "either version 3 of the License, or (at your option) any later version.",
+    "agpl-free": (
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published"
+        " by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
+    "spdx-tag": "SPDX-License-Identifier:",
     "cc-by-nc-named": "Licensed under CC BY-NC 4.0.",
     "cc-by-named": "Licensed under CC BY 4.0.",
     "cc-by-sa-named": "Licensed under CC BY-SA 4.0.",
@@ -68,6 +85,27 @@ SENTENCES = {
     "rights-reserved": "All rights reserved.",
 }
 
+#: Titles of licences by SPDX name. A title states its licence alone or after "licensed under" and the like.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "Apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "GPL-2.0-only": ("GNU General Public License v2.0", "GNU General Public License, version 2"),
+    "GPL-2.0-or-later": ("GNU General Public License v2.0 or later",),
+    "GPL-3.0-only": ("GNU General Public License v3.0", "GNU General Public License, version 3"),
+    "GPL-3.0-or-later": ("GNU General Public License v3.0 or later",),
+    "LGPL-2.1-only": ("GNU Lesser General Public License v2.1", "GNU Lesser General Public License, version 2.1"),
+    "LGPL-2.1-or-later": ("GNU Lesser General Public License v2.1 or later",),
+    "LGPL-3.0-only": ("GNU Lesser General Public License v3.0", "GNU Lesser General Public License, version 3"),
+    "LGPL-3.0-or-later": ("GNU Lesser General Public License v3.0 or later",),
+    "AGPL-3.0-only": ("GNU Affero General Public License v3.0", "GNU Affero General Public License, version 3"),
+    "AGPL-3.0-or-later": ("GNU Affero General Public License v3.0 or later",),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
+    "ISC": ("ISC License", "The ISC License"),
+    "CC0-1.0": ("Creative Commons Zero v1.0 Universal",),
+}
+
 #: Licences and the sentences that state them, in order. Earlier rules go first and use up their sentences.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
@@ -78,6 +116,11 @@ RULES = (
     ("Apache-2.0", ("apache-file", "apache-comply")),
     ("Apache-2.0", ("apache-named",)),
     ("GPL-3.0-or-later", ("gpl-free",)),
+    ("GPL-3.0-or-later", ("gpl2-free", "gpl3-version")),
+    ("LGPL-3.0-or-later", ("lgpl3-free",)),
+    ("LGPL-3.0-or-later", ("lgpl-free", "gpl3-version")),
+    ("LGPL-2.1-or-later", ("lgpl-free", "lgpl21-version")),
+    ("AGPL-3.0-or-later", ("agpl-free",)),
     ("GPL-2.0-or-later", ("gpl2-free", "gpl2-version")),
     ("GPL-3.0-only", ("gpl3-named",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-named",)),
@@ -89,8 +132,17 @@ RULES = (
     ("LicenseRef-all-rights-reserved", ("rights-reserved",)),
 )
 
-# Every known sentence has one of these, so texts without them need no splitting.
-HINTS = "(?i)licen[sc]e|redistribut|permission|reserved"
+# A title states its licence, an SPDX name only after its tag.
+TITLE_RULES = tuple((name, rule) for name in TITLES for rule in (("spdx-tag", f"id-{name}"), (f"title-{name}",)))
+
+# Every known sentence and title has one of these, so texts without them need no splitting.
+HINTS = r"(?i)licen[sc]e|redistribut|permission|reserved|creative commons zero|(?:released|distributed|published|available)\s+under"
+
+# Openings, already normalised, of sentences that place something under a licence.
+UNDER = (
+    "^(?:(?:this|the) [a-z]+ is )?(?:licen[sc]ed|released|distributed|published|available)"
+    " under (?:the )?(?:terms of (?:the )?)?"
+)
 
 # The "v." of a version number ends no sentence.
 SENTENCE_END = r"(?<! v)[.!?;:]\s+|\n\s*\n"
@@ -101,6 +153,11 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
 
 
+def _table(pairs: Iterable[tuple[str, str]]) -> Column:
+    """A map from normalised sentences to identifiers."""
+    return F.create_map(*(x for sentence, name in pairs for x in (normalised(F.lit(sentence)), F.lit(name))))
+
+
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the licence sentences in ``text``, in order.
 
@@ -108,11 +165,14 @@ def sentence_ids(text: Column) -> Column:
     may follow a line without punctuation, so its lines are looked up too.
     Bullets and numbers before a sentence don't matter.
     """
-    pairs = [x for name, sentence in SENTENCES.items() for x in (normalised(F.lit(sentence)), F.lit(name))]
-    known = F.create_map(*pairs)
+    known = _table((sentence, name) for name, sentence in SENTENCES.items())
+    titles = [(title, f"title-{name}") for name, own in TITLES.items() for title in own]
+    under = [(f"under {title}", name) for title, name in titles] + [(f"under {x}", f"title-{x}") for x in TITLES]
+    named = _table([*titles, *under, *((name, f"id-{name}") for name in TITLES)])
 
     def look_up(part: Column) -> Column:
-        return F.element_at(known, F.regexp_replace(normalised(part), "^[0-9]+ ", ""))
+        sentence = F.regexp_replace(normalised(part), "^[0-9]+ ", "")
+        return F.coalesce(F.element_at(known, sentence), F.element_at(named, F.regexp_replace(sentence, UNDER, "under ")))
 
     def of_sentence(sentence: Column) -> Column:
         whole = look_up(sentence)
@@ -128,7 +188,7 @@ def matched_licences(ids: Column) -> Column:
     before a licence's sentences is part of them and states nothing of its own.
     """
     rules = F.array(
-        *(F.struct(F.lit(name).alias("name"), F.lit(f" {'  '.join(rule)} ").alias("rule")) for name, rule in RULES)
+        *(F.struct(F.lit(name).alias("name"), F.lit(f" {'  '.join(rule)} ").alias("rule")) for name, rule in (*TITLE_RULES, *RULES))
     )
     start = F.struct(
         F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" ")).alias("rest"),
