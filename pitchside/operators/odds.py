@@ -286,3 +286,74 @@ def dashboard_headlines(parsed: DataFrame, top_rated: DataFrame) -> DataFrame:
             "top_elo",
         )
     )
+
+
+def stage_tallies(documents: DataFrame) -> DataFrame:
+    """Per document its number of brackets ``n`` and, by stage, how many each club reached it in.
+
+    A body counts if it is exactly one JSON object whose ``num_simulations``
+    is a positive whole number. A count that isn't a number from 0 to ``n`` is
+    left out, and so is a missing map.
+    """
+    fields = ", ".join(["num_simulations variant", *(f"{name} string" for name in schemas.STAGE_MAPS)])
+    parsed = documents.select("doc_id", "league_id", "written_at", F.from_json(json_object(F.col("body")), fields).alias("d"))
+    is_number = F.schema_of_variant("d.num_simulations").rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    n = F.when(is_number, F.try_variant_get(F.col("d.num_simulations"), "$", "double"))
+    tallies = [
+        F.map_filter(json_numbers(F.col(f"d.{name}")), lambda _, count: count.between(0, F.col("n"))).alias(stage)
+        for stage, name in zip(STAGES, schemas.STAGE_MAPS)
+    ]
+    counted = parsed.withColumn("n", n).where((F.col("n") > 0) & (F.col("n") == F.floor("n")))
+    return counted.select("doc_id", "league_id", "written_at", "n", *tallies)
+
+
+def odds_movement(tallies: DataFrame) -> DataFrame:
+    """How each club's stage odds moved since its league's previous document.
+
+    One row per document with a previous one (by ``written_at``, then
+    ``doc_id``), stage and club that reached the stage in either. ``margin`` is
+    what chance alone exceeds in one of twenty comparisons, given both numbers
+    of brackets; ``moved`` says that the change is larger.
+
+    Only ids and bracket numbers are put in order. Each count is then sent to
+    its own document and to the next one, and both meet in one aggregation, so
+    a league with many documents spreads over many tasks.
+    """
+    order = Window.partitionBy("league_id").orderBy("written_at", "doc_id")
+    around = tallies.select(
+        "doc_id",
+        F.struct(
+            F.col("doc_id").alias("doc_id"), F.lag("doc_id").over(order).alias("previous_doc_id"),
+            F.lag("n").over(order).alias("n_before"), F.col("n").alias("n_after"),
+        ).alias("own"),
+        F.struct(
+            F.lead("doc_id").over(order).alias("doc_id"), F.col("doc_id").alias("previous_doc_id"),
+            F.col("n").alias("n_before"), F.lead("n").over(order).alias("n_after"),
+        ).alias("next"),
+    )
+    by_stage = F.explode(F.create_map(*(x for stage in STAGES for x in (F.lit(stage), F.col(stage))))).alias("stage", "teams")
+    counts = tallies.select("doc_id", "league_id", by_stage).select(
+        "doc_id", "league_id", "stage", F.explode("teams").alias("team", "count")
+    )
+    sent = counts.where("count > 0").join(around, "doc_id").select(
+        "league_id", "stage", "team", "count", F.posexplode(F.array("own", "next")).alias("is_before", "pair")
+    )
+    both = (
+        sent.where("pair.doc_id IS NOT NULL AND pair.previous_doc_id IS NOT NULL")
+        .groupBy("pair", "league_id", "stage", "team")
+        .agg(
+            F.coalesce(F.max(F.when(F.col("is_before") == 1, F.col("count"))), F.lit(0.0)).alias("before"),
+            F.coalesce(F.max(F.when(F.col("is_before") == 0, F.col("count"))), F.lit(0.0)).alias("after"),
+        )
+        .select("pair.*", "league_id", "stage", "team", "before", "after")
+    )
+    q = (F.col("before") + F.col("after")) / (F.col("n_before") + F.col("n_after"))
+    return (
+        both.withColumns({"p_before": F.col("before") / F.col("n_before"), "p_after": F.col("after") / F.col("n_after")})
+        .withColumn("change", F.col("p_after") - F.col("p_before"))
+        .withColumn("margin", 1.96 * F.sqrt(q * (1 - q) * (1 / F.col("n_before") + 1 / F.col("n_after"))))
+        .withColumn("moved", F.abs("change") > F.col("margin"))
+        .select(
+            "doc_id", "league_id", "previous_doc_id", "stage", "team", "p_before", "p_after", "change", "margin", "moved"
+        )
+    )

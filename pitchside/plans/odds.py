@@ -101,3 +101,8 @@ def top_contenders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def progression_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Semifinal, final and title shares in percent (two places) per club, ordered by title odds."""
     return odds.progression_matrix(odds.champion_table(_shares(spark, data_dir)))
+
+
+def odds_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, stage and club: the change of its odds since the league's previous document, and whether chance explains it."""
+    return odds.odds_movement(odds.stage_tallies(read_odds_documents(spark, data_dir)))

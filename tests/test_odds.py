@@ -114,3 +114,28 @@ def test_approx_quartiles_within_rank_error(spark, small_dir):
             hi = np.searchsorted(v, got, side="right")
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_odds_movement(spark):
+    bodies = [
+        (4, 7, 2, '{"num_simulations": 100, "champions": {"Ava": 80, "Bex": 20}, "finalists": {"Ava": 90, "Bex": "x"}}'),
+        (1, 7, 1, '{"num_simulations": 50, "champions": {"Ava": 10, "C\\u00e9l": 40, "Bex": 51}}'),
+        (3, 7, 1, '{"num_simulations": "50", "champions": {"Ava": 50}}'),
+        (5, 7, 1, '{"num_simulations": 0, "champions": {"Ava": 0}}'),
+        (6, 7, 1, '{"num_simulations": 50, "champions": {"Ava": 50}} more'),
+        (2, 7, 2, '{"num_simulations": 100, "champions": {"Ava": 20, "Cél": 80}}'),
+        (9, 8, 1, '{"num_simulations": 10, "champions": {"Ava": 10}}'),
+    ]
+    docs = spark.createDataFrame([(i, k, datetime(2024, 1, day), b) for i, k, day, b in bodies], schemas.ODDS_DOCUMENTS)
+    got = {(r.doc_id, r.stage, r.team): r for r in odds.odds_movement(odds.stage_tallies(docs)).collect()}
+    found = {key: (r.previous_doc_id, r.p_before, r.p_after, r.moved) for key, r in got.items()}
+    assert found == {
+        (2, "champion", "Ava"): (1, 0.2, 0.2, False),
+        (2, "champion", "Cél"): (1, 0.8, 0.8, False),
+        (4, "champion", "Ava"): (2, 0.2, 0.8, True),
+        (4, "champion", "Bex"): (2, 0.0, 0.2, True),
+        (4, "champion", "Cél"): (2, 0.8, 0.0, True),
+        (4, "finalist", "Ava"): (2, 0.0, 0.9, True),
+    }
+    row = got[4, "champion", "Ava"]
+    assert math.isclose(row.change, 0.6) and math.isclose(row.margin, 1.96 * math.sqrt(0.25 * 0.02))
