@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchside import schemas
 from pitchside.operators import features as feat
-from pitchside.operators import ingest, knockout, previews, quality, ratings, standings, teams
+from pitchside.operators import ingest, knockout, previews, quality, ratings, standings, teams, title_odds
 from pitchside.session import run_folder
 from pitchside.sources import sinks
 from pitchside.sources.tables import (
@@ -173,3 +173,9 @@ def rating_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well ratings foretold the winners of recorded knockout ties, per league."""
     ties = knockout.dedupe_ties(read_knockout_ties(spark, data_dir))
     return ratings.rating_backtest(read_match_log(spark, data_dir), ties)
+
+
+def title_odds_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well title odds from before each recorded bracket foretold its champion, per league."""
+    ties = knockout.dedupe_ties(read_knockout_ties(spark, data_dir))
+    return title_odds.title_odds_backtest(read_match_log(spark, data_dir), ties)
