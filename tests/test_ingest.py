@@ -8,9 +8,11 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pandas as pd
+
 from pitchside import schemas
 from pitchside.operators import ingest
-from pitchside.sources.pages import table_rows
+from pitchside.sources.pages import BATCH_ROWS, row_batches, table_rows
 
 T0 = datetime(2020, 1, 1)
 T = "2026-01-01 00:00:00"
@@ -335,3 +337,13 @@ def test_page_dates_in_declared_formats(spark):
         (0, "03/02/2020", "2020-02-03", "dd/MM/yyyy"), (2, "31/02/2020", "None", None), (3, "2020-02-29", "2020-02-29", "yyyy-MM-dd"),
         (4, "1/2/2020", "None", None), (5, "TBD", "None", None), (6, "+12020-01-01", "None", None),
     ]
+
+
+def test_rows_of_many_pages_come_in_small_batches():
+    html = "<table><tbody>" + "<tr><td>cell</td></tr>" * 700 + "</tbody></table>"
+    pages = pd.DataFrame({"page_id": range(20), "html": html})
+    found = list(row_batches(iter([pages]), "html", ["page_id"]))
+    assert max(map(len, found)) <= BATCH_ROWS
+    rows = pd.concat(found)
+    assert rows.groupby("page_id").size().tolist() == [700] * 20
+    assert rows["row_no"].tolist() == list(range(700)) * 20
