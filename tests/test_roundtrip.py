@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pitchside import schemas
 from pitchside.sources import sinks
-from pitchside.sources.tables import read_matches_json
+from pitchside.sources.tables import read_match_arrays, read_matches_json
 
 
 def _log(spark):
@@ -54,3 +54,18 @@ def test_csv_round_trip_keeps_quotes_commas_and_spaces(spark, scratch):
     sinks.write_csv(df, f"{scratch}/csv")
     back = sinks.read_csv(spark, f"{scratch}/csv", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_arrays_with_a_match_per_line_are_read_in_parts(spark, scratch):
+    lines = [f'{{"match_id": {k}, "home_team": "A ], {{ {k}", "date": "2020-01-01T10:00:00"}}' for k in range(3000)]
+    Path(f"{scratch}/lines.json").write_text("[" + "\n,".join(lines) + "]\n")
+    Path(f"{scratch}/fields.json").write_text("[\n{" + lines[0][1:-1].replace(", \"", ",\n\"") + "\n}\n]")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        found = read_match_arrays(spark, f"{scratch}/lines.json")
+        assert found.rdd.getNumPartitions() > 1
+        rows = found.orderBy("match_id").collect()
+        assert [(r.match_id, r.home_team) for r in rows] == [(k, f"A ], {{ {k}") for k in range(3000)]
+        assert read_match_arrays(spark, f"{scratch}/fields.json").collect() == rows[:1]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
