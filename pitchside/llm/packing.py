@@ -32,8 +32,9 @@ END_OF_DOCUMENT = 1
 # Pieces packed together. More pieces waste less room; a task holds one group.
 GROUP_PIECES = 5_000
 
-#: How byte-level BPE splits a text before merging.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How byte-level BPE splits a text before merging. The possessive runs find the same words without keeping places
+#: to return to.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 def byte_of_character() -> dict[str, int]:
