@@ -12,7 +12,7 @@ import pandas as pd
 
 from pitchside import schemas
 from pitchside.operators import ingest
-from pitchside.sources.pages import BATCH_ROWS, row_batches, table_rows
+from pitchside.sources.pages import BATCH_ROWS, extract_rows, row_batches, table_rows
 
 T0 = datetime(2020, 1, 1)
 T = "2026-01-01 00:00:00"
@@ -347,3 +347,10 @@ def test_rows_of_many_pages_come_in_small_batches():
     rows = pd.concat(found)
     assert rows.groupby("page_id").size().tolist() == [700] * 20
     assert rows["row_no"].tolist() == list(range(700)) * 20
+
+
+def test_long_pages_reach_python_a_few_at_a_time(spark):
+    pages = spark.range(0, 300, 1, 1).selectExpr("id AS page_id", "repeat('x', 100000) AS html")
+    assert extract_rows(pages).count() == 0
+    sizes = pages.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long")
+    assert sizes.agg({"n": "max"}).first()[0] <= 50
