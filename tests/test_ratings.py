@@ -20,6 +20,10 @@ def test_ratings_are_conserved_in_every_league(spark, odd_dir):
         assert math.isclose(row.total, 1500.0 * row.teams, rel_tol=1e-12), row
 
 
+def test_final_ratings_dont_sort_every_appearance(spark, tiny_dir):
+    assert "SortAggregate" not in matches.elo_final(spark, tiny_dir)._jdf.queryExecution().toString()
+
+
 def test_every_match_keeps_the_sum_after_it(spark, tiny_dir):
     log = read_match_log(spark, tiny_dir)
     rated = ratings.elo_pre_match(log.select("league_id", "match_id", "date", "home_team", "away_team", "home_goals", "away_goals"))
@@ -29,6 +33,15 @@ def test_every_match_keeps_the_sum_after_it(spark, tiny_dir):
     assert gain.agg(F.max(F.abs("g"))).first()[0] < 1e-9
 
 
+def test_other_columns_pass_the_ratings_unchanged(spark):
+    # Large numbers beside a missing one, which a float can't hold.
+    rows = [(7, i, None, "A", "B", 1, 0, n) for i, n in enumerate([2**53 + 1, None])]
+    schema = "league_id long, match_id long, date timestamp_ntz, home_team string, away_team string, home_goals int, away_goals int, fixture_id long"
+    rated = ratings.elo_pre_match(spark.createDataFrame(rows, schema)).orderBy("match_id").collect()
+    assert [r.fixture_id for r in rated] == [2**53 + 1, None]
+    assert (rated[0].home_elo_pre, rated[0].home_elo_post, rated[1].home_elo_pre) == (1500, 1516, 1516)
+
+
 def test_changing_a_match_leaves_earlier_features_alone(spark, tiny_dir):
     log = read_match_log(spark, tiny_dir)
     last = log.filter(F.col("date").isNotNull()).orderBy(F.col("date").desc(), F.col("match_id").desc()).first()
