@@ -255,6 +255,27 @@ def test_incremental_features_equal_a_full_rebuild(spark, odd_dir, scratch):
     assert_same(refreshed, full.toPandas())
 
 
+def test_merging_leaves_the_rest_of_a_large_log_in_place(spark):
+    stored = [_stored(match_id=i, fixture_id=i, date=T0, home_team=f"H{i}", away_team=None) for i in range(1, 200)]
+    records = _records(spark, [_record(5, "H5", None, T0, 3, 3, T0), _record(900, "H5", "New", None, 1, 0, T0)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the records were many
+    try:
+        log = _log(spark, stored)
+        merge = ingest.merge_into_log(log, records, ingest.API_KEY, ingest.API_FIELDS)
+        small, others = ingest.split_log(log, [(records, ingest.API_KEY)])
+        plan = others._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+        assert 5 in {r.match_id for r in small.collect()} and small.count() < 5
+        assert small.count() + others.count() == len(stored)
+        rows = {r.match_id: r for r in merge.log.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(rows) == list(range(1, 201))
+    assert (rows[5].home_goals, rows[5].result, rows[200].away_team) == (3, "D", "New")
+    assert all(rows[i].extracted_at == T0 for i in rows if i not in (5, 200))
+
+
 def test_dates_do_not_depend_on_the_session_zone(spark):
     # A zone whose clocks jump at midnight, so a midnight read in it would move.
     payloads = _payloads(spark, [(200, json.dumps({"fixtures": [_fixture(1, 1630800000, "FT")]}))])
