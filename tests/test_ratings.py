@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pitchside import schemas
@@ -92,3 +93,28 @@ def test_brute_force_fold_matches(spark, odd_dir):
         assert math.isclose(r.elo_pre, want, rel_tol=1e-12, abs_tol=1e-9)
     assert len(got) == 2 * len(rows)
     assert schemas.FEATURE_INPUTS[0] == "home_elo_pre"
+
+
+def test_packed_rows_come_back_in_order():
+    # Made-up rows of an unnamed league, then of league 7 in two years.
+    leagues, years = [None, None, 0, 7, 7, 7], [2020, 2020, 2020, 2020, 2021, 2021]
+    rows = pa.record_batch({"league_id": pa.array(leagues, pa.int64()), "match_id": list(range(6)), "_slice": pa.array(years, pa.int32())})
+    packed = list(ratings._pack(iter([rows, rows.slice(4)])))
+    found = [r for batch in packed for r in batch.select(["league_id", "_slice", "_part"]).to_pylist()]
+    assert [tuple(r.values()) for r in found] == [(None, 2020, 0), (0, 2020, 1), (7, 2020, 2), (7, 2021, 3), (7, 2021, 4)]
+    back = pa.Table.from_batches(ratings._unpack(iter(packed)))
+    assert back.column_names == ["league_id", "match_id"] and back["match_id"].to_pylist() == [0, 1, 2, 3, 4, 5, 4, 5]
+
+
+def test_a_league_is_sorted_by_several_tasks(spark):
+    # Each made-up year of the one league is sorted apart from the others.
+    log = spark.range(400).selectExpr(
+        "1L league_id", "id match_id", "make_timestamp_ntz(2000 + id % 40, 1, 1, 0, 0, 0) date",
+        "'Xa' home_team", "'Yb' away_team", "1 home_goals", "0 away_goals",
+    )
+    rated = ratings.elo_pre_match(log)
+    plan = rated._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [league_id" in plan and "_slice" in plan
+    rows = rated.orderBy("turn").collect()
+    assert [r.match_id for r in rows] == sorted(range(400), key=lambda i: (i % 40, i))
+    assert all(a.home_elo_post == b.home_elo_pre for a, b in zip(rows, rows[1:]))
