@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from pitchside import schemas
 
+# Rows that one task compares whole at most, on average, when it looks for repeated ones.
+ROWS_PER_TASK = 250_000
+
 
 def _stack(pairs: list[tuple[str | None, object]], value_names: list[str]) -> str:
     """SQL ``stack`` that reshapes one aggregated row into one row per name.
@@ -137,7 +140,8 @@ def feature_quality_report(features: DataFrame) -> DataFrame:
     """Per-league check of a built feature table before it is used.
 
     Size, seasons, teams, missing cells over all columns, duplicates over all
-    columns but ``match_id``, date range and outcome shares in percent.
+    columns but ``match_id``, date range and outcome shares in percent. The
+    table is read three times, so it should be a written one.
     """
     require_columns(features, ["season"] + schemas.FEATURE_INPUTS)
     fields = features.schema.fields
@@ -161,7 +165,10 @@ def feature_quality_report(features: DataFrame) -> DataFrame:
         F.count_if(first & (F.col("target") == 0)).alias("_draw"),
         F.count_if(first & (F.col("target") == 2)).alias("_away"),
     )
-    dups = duplicate_rows(features, ignore=["match_id"]).select("league_id", "duplicates")
+    # Nearly all rows differ, so a task has to hold all of its rows: more rows need more tasks.
+    tasks = features.count() // ROWS_PER_TASK + 1
+    dealt = features.repartition(tasks, *[c for c in features.columns if c != "match_id"])
+    dups = duplicate_rows(dealt, ignore=["match_id"]).select("league_id", "duplicates")
     return main.join(dups, "league_id", "left").select(
         "league_id",
         "rows",

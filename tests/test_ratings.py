@@ -118,3 +118,7 @@ def test_a_league_is_sorted_by_several_tasks(spark):
     rows = rated.orderBy("turn").collect()
     assert [r.match_id for r in rows] == sorted(range(400), key=lambda i: (i % 40, i))
     assert all(a.home_elo_post == b.home_elo_pre for a, b in zip(rows, rows[1:]))
+
+
+def test_the_quality_report_builds_the_features_once(spark, tiny_dir):
+    assert "MapInArrow" not in matches.feature_quality_report(spark, tiny_dir)._jdf.queryExecution().toString()
